@@ -3,12 +3,12 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import SparkSession
 
+# Python turns Spark timestamps into naive local datetimes; pin the process to UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
