@@ -41,7 +41,7 @@ def merge_latest(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 def utc_month(ts) -> F.Column:
     """``yyyy-MM`` of an instant in UTC, whatever the session time zone."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), ts.cast("timestamp_ntz")), "yyyy-MM")
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz")), "yyyy-MM")
 
 
 def batch_label(month: str | None) -> str:
