@@ -79,7 +79,7 @@ def unmatched_funding_flags(spark: SparkSession, root: str) -> DataFrame:
     return flags_with_verdict(flag_verdicts_of(Sources(spark, root)), "unmatched")
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------
+# ---- expected-result SQL (DuckDB) -------------------------------------------------------------
 
 ACTIVE_FLAGS_CTE = """
 active_funding_flags AS (

@@ -196,7 +196,7 @@ def override_report_csv_roundtrip(spark: SparkSession, root: str, out_dir: str |
     return read_report_csv(spark, path, OVERRIDE_SCHEMA)
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------
+# ---- expected-result SQL (DuckDB) -------------------------------------------------------------
 
 _ALL_CTES = ",".join([LEDGER_CTES, ACTIVE_FLAGS_CTE, FLAG_VERDICTS_CTE, MEMBER_EMPLOYERS_CTE,
                       ENRICHED_CTE, VERDICTS_CTE])

@@ -210,12 +210,12 @@ def committed_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_line_by_student(spark: SparkSession, root: str) -> DataFrame:
-    """Latest committed line per term + student ID: the reference point of the override audit."""
+    """Latest committed line per term + student ID: what the override audit judges against."""
     return latest_lines(compact_ledger(Sources(spark, root)), "student")
 
 
 def latest_line_by_member(spark: SparkSession, root: str) -> DataFrame:
-    """Latest committed line per term + member UUID: the reference point of the flag audit."""
+    """Latest committed line per term + member UUID: what the flag audit judges against."""
     return latest_lines(compact_ledger(Sources(spark, root)), "member")
 
 
@@ -234,7 +234,7 @@ def colliding_line_keys(spark: SparkSession, root: str) -> DataFrame:
     return colliding_keys(compact_ledger(Sources(spark, root)))
 
 
-# ---- reference SQL (DuckDB) over the source tables, used to test the queries ----------
+# ---- expected-result SQL (DuckDB) over the source tables, used to test the queries ----
 
 COMMITTED_LEDGER_CTE = """
 committed_ledger AS (

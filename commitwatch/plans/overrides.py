@@ -199,7 +199,7 @@ def fanned_out_overrides(spark: SparkSession, root: str) -> DataFrame:
     return fan_out(enriched_compact(Sources(spark, root)))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------
+# ---- expected-result SQL (DuckDB) -------------------------------------------------------------
 
 MEMBER_EMPLOYERS_CTE = """
 evidence AS (

@@ -108,6 +108,6 @@ def latest_commit_upsert(spark: SparkSession, root: str, state_dir: str | None =
     return merge_in_batches(spark, rows, state_dir, max_batches)
 
 
-# Reference SQL (DuckDB): after the last batch the table equals the latest line by member.
+# Expected-result SQL (DuckDB): after the last batch the table equals the latest line by member.
 
 LATEST_COMMIT_UPSERT_SQL = LATEST_LINE_BY_MEMBER_SQL

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables."""
+"""Each query against its expected-result SQL, run by DuckDB over the same tables."""
 
 import os
 
@@ -42,14 +42,14 @@ ODD_DIR = os.path.join(DATA_DIR, "odd")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_sf0001(spark, sf001, name):
+def test_matches_expected_sql_sf0001(spark, sf001, name):
     fn, sql = CASES[name]
     assert_matches_sql(fn(spark, sf001), sf001, sql)
 
 
 @pytest.mark.skipif(not os.path.isdir(ODD_DIR), reason="no odd tables")
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_odd(spark, name):
+def test_matches_expected_sql_odd(spark, name):
     fn, sql = CASES[name]
     assert_matches_sql(fn(spark, ODD_DIR), ODD_DIR, sql)
 
