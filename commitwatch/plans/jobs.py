@@ -79,6 +79,11 @@ def write_counted(df: DataFrame, base: str, header: list[str], name: str,
     return path, int(observation.get["n"])
 
 
+def sorted_flag_report(verdicts: DataFrame, verdict: str) -> DataFrame:
+    """Flags of one verdict in a fixed order, so a rerun writes byte-equal files."""
+    return flags_with_verdict(verdicts, verdict).orderBy(*[F.col(c).asc_nulls_last() for c in FLAG_COLUMNS])
+
+
 def sorted_override_report(judged: DataFrame) -> DataFrame:
     """Late override rows, newest override first (NULL creation times last)."""
     late = judged.where(F.col("verdict") == "late")
@@ -98,9 +103,9 @@ def run_audits(src: Sources, out_dir: str, config: AuditConfig = DEFAULT_CONFIG,
     judged = judge_overrides(enriched_compact(src, config), keys if keys is not None else accepted_keys(src),
                              latest_lines(ledger, "student"), config)
     out = {
-        "late_funding_flags": write_counted(flags_with_verdict(flags, "late"),
+        "late_funding_flags": write_counted(sorted_flag_report(flags, "late"),
                                             f"{out_dir}/late_funding_flags", FLAG_HEADER, "late_flags"),
-        "unmatched_funding_flags": write_counted(flags_with_verdict(flags, "unmatched"),
+        "unmatched_funding_flags": write_counted(sorted_flag_report(flags, "unmatched"),
                                                  f"{out_dir}/unmatched_funding_flags", FLAG_HEADER,
                                                  "unmatched_flags"),
         "late_overrides": write_counted(sorted_override_report(judged), f"{out_dir}/late_overrides",
@@ -147,9 +152,9 @@ def funding_flag_audit(spark: SparkSession, root: str, out_dir: str | None = Non
     src = Sources(spark, root)
     base = _out(spark, out_dir, "flag-audit")
     verdicts = _cut(judge_flags(active_flags(src, config), latest_lines(compact_ledger(src, config), "member")))
-    _, n_late = write_counted(flags_with_verdict(verdicts, "late"), f"{base}/late_funding_flags",
+    _, n_late = write_counted(sorted_flag_report(verdicts, "late"), f"{base}/late_funding_flags",
                               FLAG_HEADER, "late_flags")
-    write_counted(flags_with_verdict(verdicts, "unmatched"), f"{base}/unmatched_funding_flags",
+    write_counted(sorted_flag_report(verdicts, "unmatched"), f"{base}/unmatched_funding_flags",
                   FLAG_HEADER, "unmatched_flags")
     log.info("late funding flags: %d", n_late)
     return (verdicts.where(F.col("verdict").isin("late", "unmatched"))
@@ -179,7 +184,7 @@ def flag_report_csv_roundtrip(spark: SparkSession, root: str, out_dir: str | Non
     """Write the late funding flag report as CSV and read it back with the report schema."""
     src = Sources(spark, root)
     verdicts = judge_flags(active_flags(src, config), latest_lines(compact_ledger(src, config), "member"))
-    path, _ = write_counted(flags_with_verdict(verdicts, "late"),
+    path, _ = write_counted(sorted_flag_report(verdicts, "late"),
                             f"{_out(spark, out_dir, 'flag-report')}/late_funding_flags", FLAG_HEADER, "late_flags")
     return read_report_csv(spark, path, FLAG_SCHEMA)
 
