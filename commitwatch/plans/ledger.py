@@ -29,8 +29,12 @@ from commitwatch.sources import Sources
 KEY_PARTS = {"student": "student_id", "member": "member_uuid"}
 
 
-def _committed_lines(src: Sources, config: AuditConfig) -> tuple[DataFrame, DataFrame]:
-    """Current-system lines now in the committed state, with their decision's reason."""
+def committed_current_lines(src: Sources, config: AuditConfig) -> tuple[DataFrame, DataFrame]:
+    """Current-system lines now in the committed state, and the decisions' reasons.
+
+    Returned apart so the caller can join the (possibly pre-aggregated) state
+    history to the lines first and the decisions after.
+    """
     lines = (src["student_term_lines"]
              .where(F.col("current_state_name") == F.lit(config.line_committed_state))
              .select(F.col("id").alias("line_id"), "term_code",
@@ -40,14 +44,15 @@ def _committed_lines(src: Sources, config: AuditConfig) -> tuple[DataFrame, Data
     return lines, decisions
 
 
-def _committed_states(src: Sources, config: AuditConfig) -> DataFrame:
+def committed_states(src: Sources, config: AuditConfig) -> DataFrame:
+    """State rows named exactly as the committed state: ``line_id, commit_date``."""
     return (src["line_states"]
             .where(F.col("name") == F.lit(config.line_committed_state))
             .select(F.col("student_term_line_item_id").alias("line_id"),
                     F.col("set_on").alias("commit_date")))
 
 
-def _invoice_elements(src: Sources) -> DataFrame:
+def invoice_elements(src: Sources) -> DataFrame:
     """Term elements of invoice-system lines whose school exists."""
     partners = src["partners"].select(F.col("id").alias("academic_partner_id"))
     lines = src["student_lines"].join(partners, "academic_partner_id", "left_semi")
@@ -55,13 +60,15 @@ def _invoice_elements(src: Sources) -> DataFrame:
                         "member_uuid", "created_at", F.explode("term_lines").alias("tl"))
 
 
-def _committed_invoices(src: Sources, config: AuditConfig) -> DataFrame:
+def committed_invoices(src: Sources, config: AuditConfig) -> DataFrame:
+    """Invoice rows in the committed state: ``invoice_id, commit_date``; copies kept."""
     return (src["invoices"]
             .where(F.col("state") == F.lit(config.invoice_committed_state))
             .select(F.col("id").alias("invoice_id"), F.col("updated_at").alias("commit_date")))
 
 
-def _legacy_rows(src: Sources, config: AuditConfig) -> DataFrame:
+def legacy_rows(src: Sources, config: AuditConfig) -> DataFrame:
+    """Every legacy row as a ledger row, committed and created when its benefit was locked."""
     legacy = src["legacy_lines"]
     return legacy.select(
         F.lit("legacy").alias("source"), "term_code",
@@ -72,8 +79,9 @@ def _legacy_rows(src: Sources, config: AuditConfig) -> DataFrame:
         F.col("benefit_locked_on").alias("created_at"))
 
 
-def _element_rows(elements: DataFrame, invoices: DataFrame, config: AuditConfig,
-                  extra: list[str]) -> DataFrame:
+def invoice_rows(elements: DataFrame, invoices: DataFrame, config: AuditConfig,
+                 extra: list[str]) -> DataFrame:
+    """Ledger rows of invoice term elements, one per matching committed invoice row."""
     joined = elements.join(invoices, "invoice_id")
     return joined.select(
         F.lit("invoice").alias("source"), F.col("tl.term_code").alias("term_code"),
@@ -84,11 +92,11 @@ def _element_rows(elements: DataFrame, invoices: DataFrame, config: AuditConfig,
 
 def committed_ledger_rows(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """The full ledger: one row per contributing source row, repeats kept."""
-    lines, decisions = _committed_lines(src, config)
-    current = (_committed_states(src, config).join(lines, "line_id").join(decisions, "decision_id")
+    lines, decisions = committed_current_lines(src, config)
+    current = (committed_states(src, config).join(lines, "line_id").join(decisions, "decision_id")
                .select(F.lit("current").alias("source"), *LEDGER_COLUMNS[1:]))
-    invoice = _element_rows(_invoice_elements(src), _committed_invoices(src, config), config, [])
-    return current.unionByName(invoice).unionByName(_legacy_rows(src, config))
+    invoice = invoice_rows(invoice_elements(src), committed_invoices(src, config), config, [])
+    return current.unionByName(invoice).unionByName(legacy_rows(src, config))
 
 
 def compact_ledger(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
@@ -104,8 +112,8 @@ def compact_ledger(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
     Ranking over this table gives the same winner as ranking over the full
     ledger, because all rows of one entity share key, reason and creation time.
     """
-    lines, decisions = _committed_lines(src, config)
-    states = _committed_states(src, config)
+    lines, decisions = committed_current_lines(src, config)
+    states = committed_states(src, config)
     if count_ties:
         per_time = states.groupBy("line_id", "commit_date").agg(F.count(F.lit(1)).alias("n"))
         per_line = per_time.groupBy("line_id").agg(
@@ -120,13 +128,13 @@ def compact_ledger(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
     current = (per_line.join(lines, "line_id").join(decisions, "decision_id")
                .select(F.lit("current").alias("source"), *LEDGER_COLUMNS[1:], *extra))
 
-    invoices = (_committed_invoices(src, config).groupBy("invoice_id")
+    invoices = (committed_invoices(src, config).groupBy("invoice_id")
                 .agg(F.max("commit_date").alias("commit_date"), F.count(F.lit(1)).alias("n_rows")))
     if count_ties:
         invoices = invoices.withColumn("n_best", F.col("n_rows"))
-    invoice = _element_rows(_invoice_elements(src), invoices, config, extra)
+    invoice = invoice_rows(invoice_elements(src), invoices, config, extra)
 
-    legacy = _legacy_rows(src, config).withColumn("n_rows", F.lit(1).cast("long"))
+    legacy = legacy_rows(src, config).withColumn("n_rows", F.lit(1).cast("long"))
     if count_ties:
         legacy = legacy.withColumn("n_best", F.lit(1).cast("long"))
     return current.unionByName(invoice).unionByName(legacy)

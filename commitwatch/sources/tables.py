@@ -21,15 +21,15 @@ class Sources:
 
     Each table is scanned through a single DataFrame, so plans that use a table
     several times share one scan definition, and both audits of a run see the
-    same files.  ``overrides`` maps a table name to a DataFrame supplied by the
+    same files.  ``frames`` maps a table name to a DataFrame supplied by the
     caller, e.g. a streaming read or a table loaded from another system.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 overrides: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

@@ -16,8 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from commitwatch.config import AuditConfig, DEFAULT_CONFIG
 from commitwatch.operators import first_per_key
-from commitwatch.plans.ledger import _committed_lines, _element_rows, _invoice_elements, _committed_invoices
-from commitwatch.plans.ledger import _legacy_rows, keyed, latest_lines, line_order
+from commitwatch.plans.ledger import (
+    committed_current_lines,
+    committed_invoices,
+    invoice_elements,
+    invoice_rows,
+    keyed,
+    latest_lines,
+    legacy_rows,
+    line_order,
+)
 from commitwatch.plans.upsert import merge_latest
 from commitwatch.schemas import LEDGER_COLUMNS, LINE_SCHEMA
 from commitwatch.sources import Sources
@@ -27,7 +35,7 @@ from commitwatch.streaming.sinks import checkpointed
 
 def current_member_rows(src: Sources, states: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Ledger rows (member key) of the current system for streaming state rows."""
-    lines, decisions = _committed_lines(src, config)
+    lines, decisions = committed_current_lines(src, config)
     lines = checkpointed(lines.join(decisions, "decision_id"))
     committed = (states.where(F.col("name") == F.lit(config.line_committed_state))
                  .select(F.col("student_term_line_item_id").alias("line_id"),
@@ -38,8 +46,8 @@ def current_member_rows(src: Sources, states: DataFrame, config: AuditConfig = D
 
 def seed_rows(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Invoice and legacy ledger rows, which count from the start of the stream."""
-    invoice = _element_rows(_invoice_elements(src), _committed_invoices(src, config), config, [])
-    return invoice.unionByName(_legacy_rows(src, config))
+    invoice = invoice_rows(invoice_elements(src), committed_invoices(src, config), config, [])
+    return invoice.unionByName(legacy_rows(src, config))
 
 
 def maintain_latest_commits(spark: SparkSession, src: Sources, states: DataFrame, table_dir: str,
