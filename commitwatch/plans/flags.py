@@ -20,7 +20,10 @@ from commitwatch.sources import Sources
 
 
 def active_flags(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Undeleted flags of known schools, with key, school name, amount in units and link."""
+    """Undeleted flags of known schools, with key, school name, amount in units and link.
+
+    Also carries the school's ``ap_id`` for per-school breakdowns.
+    """
     flags = src["funding_flags"].where(F.col("deleted_at").isNull())
     partners = src["partners"].select(F.col("id").alias("academic_partner_id"),
                                       F.col("name").alias("ap_name"))
@@ -29,21 +32,23 @@ def active_flags(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFram
         "created_at", "ap_name",
         cents_to_units(F.col("approved_amount")).alias("approved_amount"),
         "description",
-        member_link(F.col("member_uuid"), config).alias("link"))
+        member_link(F.col("member_uuid"), config).alias("link"),
+        F.col("academic_partner_id").alias("ap_id"))
 
 
 def judge_flags(flags: DataFrame, latest_by_member: DataFrame) -> DataFrame:
     """Every flag with ``verdict`` (late, on_time, unmatched) and the commit it was judged against.
 
     One left join on the key serves all three outcomes, so the late and unmatched
-    reports come from a single probe of the latest-line table.
+    reports come from a single probe of the latest-line table.  The flags' own
+    columns are passed through.
     """
     latest = latest_by_member.select("key", F.col("commit_date"), F.lit(True).alias("_matched"))
     joined = flags.join(latest, "key", "left")
     verdict = (F.when(F.col("_matched").isNull(), F.lit("unmatched"))
                .when(strictly_after(F.col("created_at"), F.col("commit_date")), F.lit("late"))
                .otherwise(F.lit("on_time")))
-    return joined.select(*FLAG_COLUMNS, verdict.alias("verdict"), "commit_date")
+    return joined.select(*flags.columns, verdict.alias("verdict"), "commit_date")
 
 
 def flag_verdicts_of(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
@@ -61,12 +66,12 @@ def flags_with_verdict(verdicts: DataFrame, verdict: str) -> DataFrame:
 
 def active_funding_flags(spark: SparkSession, root: str) -> DataFrame:
     """Undeleted funding flags with school name, amount in currency units and member link."""
-    return active_flags(Sources(spark, root))
+    return active_flags(Sources(spark, root)).select(*FLAG_COLUMNS)
 
 
 def funding_flag_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every active funding flag with its verdict and the commit it was judged against."""
-    return flag_verdicts_of(Sources(spark, root))
+    return flag_verdicts_of(Sources(spark, root)).select(*FLAG_COLUMNS, "verdict", "commit_date")
 
 
 def late_funding_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -81,30 +86,33 @@ def unmatched_funding_flags(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- expected-result SQL (DuckDB) -------------------------------------------------------------
 
+_FLAG_SELECT = "key, created_at, ap_name, approved_amount, description, link"
+
 ACTIVE_FLAGS_CTE = """
 active_funding_flags AS (
     SELECT f.term_code || '_' || f.member_uuid AS key, f.created_at, p.name AS ap_name,
            CAST(f.approved_amount * 0.01 AS DECIMAL(21,2)) AS approved_amount, f.description,
-           'https://example.com/payments/' || f.member_uuid AS link
+           'https://example.com/payments/' || f.member_uuid AS link,
+           f.academic_partner_id AS ap_id
     FROM funding_flags f JOIN partners p ON p.id = f.academic_partner_id
     WHERE f.deleted_at IS NULL
 )"""
 
 FLAG_VERDICTS_CTE = """
 funding_flag_verdicts AS (
-    SELECT a.*,
+    SELECT a.key, a.created_at, a.ap_name, a.approved_amount, a.description, a.link,
            CASE WHEN m.key IS NULL THEN 'unmatched'
                 WHEN a.created_at > m.commit_date THEN 'late'
                 ELSE 'on_time' END AS verdict,
-           m.commit_date
+           m.commit_date, a.ap_id
     FROM active_funding_flags a LEFT JOIN latest_line_by_member m ON m.key = a.key
 )"""
 
 FLAG_CTES = ",".join([LEDGER_CTES, ACTIVE_FLAGS_CTE, FLAG_VERDICTS_CTE])
-_FLAG_SELECT = "key, created_at, ap_name, approved_amount, description, link"
 
-ACTIVE_FUNDING_FLAGS_SQL = f"WITH {ACTIVE_FLAGS_CTE} SELECT * FROM active_funding_flags"
-FUNDING_FLAG_VERDICTS_SQL = f"WITH {FLAG_CTES} SELECT * FROM funding_flag_verdicts"
+ACTIVE_FUNDING_FLAGS_SQL = f"WITH {ACTIVE_FLAGS_CTE} SELECT {_FLAG_SELECT} FROM active_funding_flags"
+FUNDING_FLAG_VERDICTS_SQL = (f"WITH {FLAG_CTES} SELECT {_FLAG_SELECT}, verdict, commit_date "
+                             "FROM funding_flag_verdicts")
 LATE_FUNDING_FLAGS_SQL = (f"WITH {FLAG_CTES} SELECT {_FLAG_SELECT} FROM funding_flag_verdicts "
                           "WHERE verdict = 'late'")
 UNMATCHED_FUNDING_FLAGS_SQL = (f"WITH {FLAG_CTES} SELECT {_FLAG_SELECT} FROM funding_flag_verdicts "

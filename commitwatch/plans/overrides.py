@@ -77,7 +77,8 @@ def enriched_compact(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
 
     One row per override row and matching employer name, with ``n_copies`` the
     number of enriched rows it stands for (1 when nothing matched).  Also keeps
-    the override ``id`` for diagnostics.
+    the override ``id``, its ``actor_id`` and its school's ``ap_id`` for
+    diagnostics and breakdowns.
     """
     if employer_names is None:
         employer_names = employer_names_by_student(member_employers(src, config))
@@ -87,7 +88,7 @@ def enriched_compact(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
     names = employer_names.withColumnRenamed("student_id", "student_external_id")
     joined = overrides.join(names, "student_external_id", "left")
     return joined.select(
-        "id",
+        "id", "actor_id", F.col("academic_partner_id").alias("ap_id"),
         composite_key(F.col("term_code"), F.col("student_external_id")).alias("key"),
         "updated_at", "override_logged_by", "ap_name", "reason", "tuition_eligible",
         "student_external_id", "term_code", "comment",
@@ -228,7 +229,7 @@ enriched AS (
            o.student_external_id, o.term_code, o.comment,
            'https://example.com/payments?searchTerm=' || o.student_external_id
                || '&page=0&attribute=studentId' AS mp_search_url,
-           c.ep_name, o.created_at AS override_created_at
+           c.ep_name, o.created_at AS override_created_at, o.actor_id, o.academic_partner_id AS ap_id
     FROM eligibility_overrides o
     JOIN staff s ON s.id = o.actor_id
     JOIN partners p ON p.id = o.academic_partner_id

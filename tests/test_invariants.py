@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from commitwatch.plans import flags, ledger, overrides
+from commitwatch.plans import breakdowns, flags, ledger, overrides, summary
 from commitwatch.plans.flags import flag_verdicts_of
 from commitwatch.plans.ledger import compact_ledger, latest_lines
 from commitwatch.plans.overrides import accepted_keys, enriched_compact, judge_overrides
@@ -73,3 +73,17 @@ def test_result_independent_of_partitioning(spark, sf001):
     for build in (lambda s: flag_verdicts_of(s),
                   lambda s: latest_lines(compact_ledger(s), "student")):
         assert canon_rows(build(src).collect()) == canon_rows(build(shuffled).collect())
+
+
+@pytest.mark.parametrize("name", ROOTS)
+def test_breakdowns_add_up_to_the_summary(spark, name):
+    root = _root(name)
+    totals = {r.report: r.n_rows for r in summary.audit_summary(spark, root).collect()}
+    schools = breakdowns.adjustment_counts_by_school(spark, root).agg(
+        F.sum("n_late_override_rows"), F.sum("n_late_flags"), F.sum("n_active_flags")).first()
+    staff = breakdowns.override_verdict_counts_by_staff(spark, root).agg(
+        F.sum("n_late"), F.sum("n_override_rows")).first()
+    assert schools[0] == staff[0] == totals["late_overrides"]
+    assert schools[1] == totals["late_funding_flags"]
+    assert schools[2] == flags.active_funding_flags(spark, root).count()
+    assert staff[1] == overrides.enriched_overrides(spark, root).count()

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from commitwatch.plans import flags, jobs, ledger, overrides, quality, summary, upsert
+from commitwatch.plans import breakdowns, flags, jobs, ledger, overrides, quality, summary, upsert
 from tests.conftest import DATA_DIR
 from tests.oracle import assert_matches_sql
 
@@ -36,6 +36,10 @@ CASES = {
     "ledger_refresh": (jobs.ledger_refresh, jobs.LEDGER_REFRESH_SQL),
     "flag_report_csv_roundtrip": (jobs.flag_report_csv_roundtrip, jobs.FLAG_REPORT_CSV_ROUNDTRIP_SQL),
     "override_report_csv_roundtrip": (jobs.override_report_csv_roundtrip, jobs.OVERRIDE_REPORT_CSV_ROUNDTRIP_SQL),
+    "adjustment_counts_by_school": (breakdowns.adjustment_counts_by_school,
+                                    breakdowns.ADJUSTMENT_COUNTS_BY_SCHOOL_SQL),
+    "override_verdict_counts_by_staff": (breakdowns.override_verdict_counts_by_staff,
+                                         breakdowns.OVERRIDE_VERDICT_COUNTS_BY_STAFF_SQL),
 }
 
 ODD_DIR = os.path.join(DATA_DIR, "odd")
