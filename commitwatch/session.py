@@ -28,6 +28,22 @@ def build_session(master: str | None = None, app_name: str = "commitwatch",
     return builder.getOrCreate()
 
 
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20, cores: int = 0) -> dict[str, str]:
+    """Shuffle and scan settings sized for ``input_bytes`` of source data.
+
+    The initial shuffle partition count gives about ``partition_bytes`` of input
+    per partition (at least two per core), so no shuffle partition has to spill
+    much. AQE then coalesces partitions that turn out small and splits skewed ones.
+    """
+    partitions = max(-(-input_bytes // partition_bytes), 2 * cores, 8)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 512 << 20)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(partition_bytes, 256 << 20)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
 def scratch_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and intermediate tables.
 
