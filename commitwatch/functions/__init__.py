@@ -3,17 +3,20 @@
 from commitwatch.functions.expressions import (
     cents_to_units,
     composite_key,
-    evidence_field,
+    evidence_is_valid,
     is_late_override,
     is_no_op,
     member_link,
+    parse_evidence,
     payment_label,
     python_bool_text,
     strictly_after,
     student_search_link,
+    without_quotes,
 )
 
 __all__ = [
-    "cents_to_units", "composite_key", "evidence_field", "is_late_override", "is_no_op",
-    "member_link", "payment_label", "python_bool_text", "strictly_after", "student_search_link",
+    "cents_to_units", "composite_key", "evidence_is_valid", "is_late_override", "is_no_op",
+    "member_link", "parse_evidence", "payment_label", "python_bool_text", "strictly_after",
+    "student_search_link", "without_quotes",
 ]

@@ -73,15 +73,23 @@ def is_no_op(eligible: Column, payment_reason: Column, config: AuditConfig = DEF
     return F.coalesce(paid | denied, F.lit(False))
 
 
-def evidence_field(evidence: Column, path: str) -> Column:
-    """Value at a JSON path of the decision evidence, with every double quote removed.
+# Shape of the decision evidence that the audit reads; other fields are skipped.
+EVIDENCE_SCHEMA = "user STRUCT<employeeId: STRING, employerId: STRING>"
 
-    A NULL or malformed document, a missing path or a JSON null gives NULL.  Names
-    in the path are case-sensitive.  The evidence is parsed into a variant once per
-    row; Spark's common subexpression elimination shares the parse between fields.
+
+def parse_evidence(evidence: Column) -> Column:
+    """The decision's JSON evidence as a struct ``user.employeeId, user.employerId``.
+
+    A NULL or malformed document, a missing path or a JSON null gives NULL
+    fields.  Field names are matched case-sensitively; a non-string value comes
+    back as its JSON text.  One parse yields both IDs.
     """
-    value = F.try_variant_get(F.try_parse_json(evidence), path, "string")
-    return F.replace(value, F.lit('"'), F.lit(""))
+    return F.from_json(evidence, EVIDENCE_SCHEMA)
+
+
+def without_quotes(text: Column) -> Column:
+    """The text with every double-quote character removed."""
+    return F.replace(text, F.lit('"'), F.lit(""))
 
 
 def evidence_is_valid(evidence: Column) -> Column:

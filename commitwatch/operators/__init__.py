@@ -2,5 +2,6 @@
 
 from commitwatch.operators.latest import first_per_key, newest_first
 from commitwatch.operators.matching import exclude_keys, expand_copies, keep_keys
+from commitwatch.operators.project import project_once
 
-__all__ = ["exclude_keys", "expand_copies", "first_per_key", "keep_keys", "newest_first"]
+__all__ = ["exclude_keys", "expand_copies", "first_per_key", "keep_keys", "newest_first", "project_once"]

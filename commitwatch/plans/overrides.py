@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from commitwatch.config import AuditConfig, DEFAULT_CONFIG
 from commitwatch.functions import (
     composite_key,
-    evidence_field,
     is_late_override,
     is_no_op,
+    parse_evidence,
     student_search_link,
+    without_quotes,
 )
-from commitwatch.operators import exclude_keys, expand_copies, keep_keys
+from commitwatch.operators import exclude_keys, expand_copies, keep_keys, project_once
 from commitwatch.plans.ledger import LEDGER_CTES, compact_ledger, latest_lines
 from commitwatch.schemas import OVERRIDE_COLUMNS
 from commitwatch.sources import Sources
@@ -37,31 +38,39 @@ ENRICHED_COLUMNS = OVERRIDE_COLUMNS + ["override_created_at"]
 VERDICT_COLUMNS = ENRICHED_COLUMNS + ["verdict", "commit_date", "line_created_at", "line_payment_reason"]
 
 
-def committed_lines_with_evidence(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Currently committed current-system lines of known schools, with their decision."""
-    lines = src["student_term_lines"].where(
-        F.col("current_state_name") == F.lit(config.line_committed_state))
-    decisions = src["payment_decisions"].select(F.col("id").alias("current_payment_decision_id"),
-                                                "supporting_information")
-    partners = src["partners"].select(F.col("id").alias("academic_partner_id"),
-                                      F.col("name").alias("ap_name"))
-    return lines.join(decisions, "current_payment_decision_id").join(partners, "academic_partner_id")
+def decision_employers(src: Sources) -> DataFrame:
+    """Decisions whose evidence names a known employer: ``decision_id, ep_id, employer_uuid, ep_name``.
+
+    The evidence is parsed once per decision, before any join, so the joins and
+    shuffles that follow carry two short IDs instead of the JSON documents.
+    """
+    parsed = src["payment_decisions"].select(
+        F.col("id").alias("decision_id"), parse_evidence(F.col("supporting_information")).alias("ev"))
+    ids = project_once(parsed, ["decision_id"],
+                       ep_id=without_quotes(F.col("ev.user.employeeId")),
+                       employer_uuid=without_quotes(F.col("ev.user.employerId")))
+    employers = src["employers"].select(F.col("uuid").alias("employer_uuid"), F.col("name").alias("ep_name"))
+    return ids.join(employers, "employer_uuid")
 
 
 def member_employers(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct (member, student, school, employee, employer) tuples of committed lines.
 
-    The employee and employer IDs come from the decision's JSON evidence; lines
-    whose employer ID names no known employer drop out.
+    Lines are currently committed current-system lines of known schools (their
+    state history is not consulted); the employee and employer IDs come from the
+    current decision's JSON evidence, and lines whose employer ID names no known
+    employer drop out.
     """
-    lines = committed_lines_with_evidence(src, config).select(
-        "member_uuid", F.col("partner_student_id").alias("student_id"), "ap_name",
-        F.col("academic_partner_id").alias("ap_id"),
-        evidence_field(F.col("supporting_information"), "$.user.employeeId").alias("ep_id"),
-        evidence_field(F.col("supporting_information"), "$.user.employerId").alias("employer_uuid"))
-    employers = src["employers"].select(F.col("uuid").alias("employer_uuid"), F.col("name").alias("ep_name"))
-    return (lines.join(employers, "employer_uuid")
-            .select("member_uuid", "student_id", "ap_name", "ap_id", "ep_id", "employer_uuid", "ep_name")
+    partners = src["partners"].select(F.col("id").alias("academic_partner_id"),
+                                      F.col("name").alias("ap_name"))
+    lines = (src["student_term_lines"]
+             .where(F.col("current_state_name") == F.lit(config.line_committed_state))
+             .select("member_uuid", "partner_student_id", "academic_partner_id",
+                     F.col("current_payment_decision_id").alias("decision_id"))
+             .join(partners, "academic_partner_id"))
+    return (lines.join(decision_employers(src), "decision_id")
+            .select("member_uuid", F.col("partner_student_id").alias("student_id"), "ap_name",
+                    F.col("academic_partner_id").alias("ap_id"), "ep_id", "employer_uuid", "ep_name")
             .distinct())
 
 
