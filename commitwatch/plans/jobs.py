@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from commitwatch.config import AuditConfig, DEFAULT_CONFIG
-from commitwatch.operators import expand_copies
+from commitwatch.operators import expand_copies, explode_chunks, split_copies
 from commitwatch.plans.flags import (
     ACTIVE_FLAGS_CTE,
     FLAG_CTES,
@@ -85,10 +85,17 @@ def sorted_flag_report(verdicts: DataFrame, verdict: str) -> DataFrame:
 
 
 def sorted_override_report(judged: DataFrame) -> DataFrame:
-    """Late override rows, newest override first (NULL creation times last)."""
-    late = judged.where(F.col("verdict") == "late")
-    ordered = late.orderBy(F.col("override_created_at").desc_nulls_last(), *OVERRIDE_COLUMNS)
-    return expand_copies(ordered.select(*OVERRIDE_COLUMNS, "n_copies"), "n_copies")
+    """Late override rows, newest override first (NULL creation times last).
+
+    Copies are split into chunks before the sort and the chunk index is the last
+    sort key, so the range partitioning spreads a heavily repeated row over tasks
+    instead of one task generating all of its copies.
+    """
+    late = judged.where(F.col("verdict") == "late").select(*OVERRIDE_COLUMNS, "override_created_at", "n_copies")
+    ordered = split_copies(late, "n_copies").orderBy(
+        F.col("override_created_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in OVERRIDE_COLUMNS],
+        "_chunk")
+    return explode_chunks(ordered).select(*OVERRIDE_COLUMNS)
 
 
 def run_audits(src: Sources, out_dir: str, config: AuditConfig = DEFAULT_CONFIG,
