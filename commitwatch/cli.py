@@ -20,6 +20,7 @@ from commitwatch.session import build_session
 
 
 def parser() -> argparse.ArgumentParser:
+    """The command-line grammar: one subcommand per job."""
     p = argparse.ArgumentParser(prog="commitwatch", description=__doc__.split("\n\n")[0])
     p.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
     sub = p.add_subparsers(dest="command", required=True)
@@ -42,6 +43,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def run(args: argparse.Namespace, spark) -> dict:
+    """Run the chosen job on ``spark``; returns a JSON-ready summary of what it wrote."""
     from commitwatch.plans import jobs, upsert
 
     if args.command == "audit":
@@ -60,6 +62,7 @@ def run(args: argparse.Namespace, spark) -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse ``argv``, run the job in a new session and print its summary."""
     args = parser().parse_args(argv)
     spark = build_session(args.master)
     try:

@@ -53,12 +53,14 @@ def judge_flags(flags: DataFrame, latest_by_member: DataFrame) -> DataFrame:
 
 def flag_verdicts_of(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
                      ledger: DataFrame | None = None) -> DataFrame:
+    """Judged active flags of a snapshot; ``ledger`` lets jobs share one compact ledger."""
     if ledger is None:
         ledger = compact_ledger(src, config)
     return judge_flags(active_flags(src, config), latest_lines(ledger, "member"))
 
 
 def flags_with_verdict(verdicts: DataFrame, verdict: str) -> DataFrame:
+    """Report rows (flag columns only) of one verdict."""
     return verdicts.where(F.col("verdict") == F.lit(verdict)).select(*FLAG_COLUMNS)
 
 

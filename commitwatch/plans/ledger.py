@@ -151,6 +151,7 @@ def keyed(ledger: DataFrame, kind: str, *extra: str) -> DataFrame:
 # Ranking of ledger rows within a key: newest commit, then newest creation, then
 # smallest reason, NULLs last at each step.
 def line_order() -> list:
+    """Ranking of ledger rows within a key (the first row is the latest line)."""
     return [F.col("commit_date").desc_nulls_last(), F.col("created_at").desc_nulls_last(),
             F.col("payment_reason").asc_nulls_last()]
 

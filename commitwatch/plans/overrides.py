@@ -135,6 +135,7 @@ def judge_overrides(compact: DataFrame, keys: DataFrame, latest_by_student: Data
 
 def judged_of(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
               ledger: DataFrame | None = None) -> DataFrame:
+    """Judged compact overrides of a snapshot; ``ledger`` lets jobs share one compact ledger."""
     if ledger is None:
         ledger = compact_ledger(src, config)
     return judge_overrides(enriched_compact(src, config), accepted_keys(src),

@@ -45,6 +45,7 @@ def utc_month(ts) -> F.Column:
 
 
 def batch_label(month: str | None) -> str:
+    """Name of a monthly batch in version folder names; rows without a commit time form 'none'."""
     return month if month is not None else NULL_BATCH
 
 

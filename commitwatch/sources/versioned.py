@@ -31,6 +31,7 @@ def new_version(base: str, label: str = "v") -> str:
 
 
 def is_complete(spark: SparkSession, version: str) -> bool:
+    """True once the version's write has committed (its ``_SUCCESS`` marker exists)."""
     fs, path = _fs(spark, version)
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, SUCCESS)
     return bool(fs.exists(marker))

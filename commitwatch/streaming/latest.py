@@ -62,6 +62,7 @@ def maintain_latest_commits(spark: SparkSession, src: Sources, states: DataFrame
         latest_lines(seed_rows(src, config), "member").write.parquet(new_version(table_dir))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        """Fold one micro-batch into a new version of the keyed table."""
         best = first_per_key(batch, "key", line_order())
         table = batch.sparkSession.read.schema(LINE_SCHEMA).parquet(latest_version(spark, table_dir))
         merge_latest(table, best).write.parquet(new_version(table_dir))
