@@ -28,14 +28,18 @@ def build_session(master: str | None = None, app_name: str = "commitwatch",
     return builder.getOrCreate()
 
 
-def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20, cores: int = 0) -> dict[str, str]:
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20, cores: int = 0,
+                 max_partitions: int = 65536) -> dict[str, str]:
     """Shuffle and scan settings sized for ``input_bytes`` of source data.
 
     The initial shuffle partition count gives about ``partition_bytes`` of input
-    per partition (at least two per core), so no shuffle partition has to spill
-    much. AQE then coalesces partitions that turn out small and splits skewed ones.
+    per partition (at least two per core), capped at ``max_partitions``: the
+    shuffle block count grows with map tasks times reduce partitions, and after
+    column pruning, filters and partial aggregation the shuffled volume is far
+    below the input size.  AQE then coalesces partitions that turn out small and
+    splits skewed ones.
     """
-    partitions = max(-(-input_bytes // partition_bytes), 2 * cores, 8)
+    partitions = min(max(-(-input_bytes // partition_bytes), 2 * cores, 8), max(max_partitions, 2 * cores))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 512 << 20)),

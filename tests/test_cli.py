@@ -15,6 +15,8 @@ def test_audit_command(spark, sf001, scratch, capsys):
 
 def test_cluster_conf_scales_partitions():
     small = cluster_conf(1 << 30)
+    medium = cluster_conf(1 << 40, cores=800)
     large = cluster_conf(100 << 40, cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 8
-    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert int(medium["spark.sql.shuffle.partitions"]) == (1 << 40) // (256 << 20)
+    assert int(large["spark.sql.shuffle.partitions"]) == 65536
