@@ -45,11 +45,18 @@ def explode_chunks(df: DataFrame) -> DataFrame:
     return out.drop("_chunk", "_chunk_rows", "_copy")
 
 
-def expand_copies(df: DataFrame, count: str, chunk: int = _CHUNK) -> DataFrame:
+def expand_copies(df: DataFrame, count: str, chunk: int = _CHUNK, spread: bool = False) -> DataFrame:
     """Repeat each row ``count`` times and drop the ``count`` column.
 
     Used where a join was done against a pre-grouped side that carries a
     multiplicity instead of its repeated rows.  Expansion is two-level (chunks,
     then rows within a chunk) so memory per row stays bounded for huge counts.
+    With ``spread`` the chunks are rebalanced over tasks between the two levels
+    (AQE's ``REBALANCE``), so no task generates all copies of a heavily repeated
+    row and output partitions come out evenly sized; this costs one shuffle of
+    the (unexpanded) rows, which pays off for report-sized outputs.
     """
-    return explode_chunks(split_copies(df, count, chunk))
+    chunks = split_copies(df, count, chunk)
+    if spread:
+        chunks = chunks.hint("rebalance")
+    return explode_chunks(chunks)

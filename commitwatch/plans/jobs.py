@@ -147,7 +147,7 @@ def late_override_audit_job(spark: SparkSession, root: str, allowlist_path: str,
     path, n = write_counted(sorted_override_report(late), f"{_out(spark, out_dir, 'late-overrides')}/late_overrides",
                             OVERRIDE_HEADER, "late_overrides", single_file)
     log.info("late overrides: %d rows written to %s", n, path)
-    return expand_copies(late.select(*OVERRIDE_COLUMNS, "n_copies"), "n_copies"), path, n
+    return expand_copies(late.select(*OVERRIDE_COLUMNS, "n_copies"), "n_copies", spread=True), path, n
 
 
 def funding_flag_audit(spark: SparkSession, root: str, out_dir: str | None = None,

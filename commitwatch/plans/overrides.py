@@ -143,9 +143,13 @@ def judged_of(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
 
 
 def with_verdict(judged: DataFrame, verdict: str) -> DataFrame:
-    """Expanded report rows of one verdict, in report columns."""
+    """Expanded report rows of one verdict, in report columns.
+
+    A report is a subset of the overrides, so its copies are spread over tasks
+    (see :func:`~commitwatch.operators.expand_copies`).
+    """
     rows = judged.where(F.col("verdict") == F.lit(verdict)).select(*OVERRIDE_COLUMNS, "n_copies")
-    return expand_copies(rows, "n_copies")
+    return expand_copies(rows, "n_copies", spread=True)
 
 
 def fan_out(compact: DataFrame) -> DataFrame:
@@ -179,7 +183,7 @@ def allowlisted_overrides(spark: SparkSession, root: str) -> DataFrame:
     """Enriched overrides hidden from the audit because their key is allowlisted."""
     src = Sources(spark, root)
     rows = keep_keys(enriched_compact(src), accepted_keys(src), "key")
-    return expand_copies(rows.select(*OVERRIDE_COLUMNS, "n_copies"), "n_copies")
+    return expand_copies(rows.select(*OVERRIDE_COLUMNS, "n_copies"), "n_copies", spread=True)
 
 
 def overrides_after_allowlist(spark: SparkSession, root: str) -> DataFrame:
