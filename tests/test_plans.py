@@ -3,6 +3,7 @@
 import pytest
 
 from commitwatch.plans import flags, ledger, overrides, quality
+from tests.oracle import assert_matches_sql
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -32,3 +33,26 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = ledger.latest_line_by_student(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(name), EqualTo(name,Committed)" in plan
     assert "ReadSchema: struct<student_term_line_item_id:bigint,name:string,set_on:timestamp>" in plan
+
+
+def test_results_hold_without_broadcasts(spark, sf001):
+    """At scale only the fixed dimensions fit the broadcast threshold; with no
+    broadcast at all, every join falls back to a sort-merge join and the reports
+    stay the same."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        for fn, sql in ((overrides.late_overrides, overrides.LATE_OVERRIDES_SQL),
+                        (flags.late_funding_flags, flags.LATE_FUNDING_FLAGS_SQL)):
+            df = fn(spark, sf001)
+            plan = _plan(df)
+            assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+            assert_matches_sql(df, sf001, sql)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
