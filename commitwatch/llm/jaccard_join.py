@@ -88,20 +88,32 @@ def block_sketches(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit per hash value, flipped by each shingle; at least twice as many bits as shingles.
+
+    The number of bits is a power of two, so XOR-ing the halves of a sketch gives the
+    sketch of half the width.
+    """
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
 def _sketch(words: int, percent: int):
-    """Arrow task: ``doc_id, n_shingles, node, keys`` of each text; an empty set has no node."""
+    """Arrow task: ``doc_id, n_shingles, node, keys, parity`` of each text; an empty set has no node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, keys = [], [], []
+            sizes, nodes, keys, parity = [], [], [], []
             for shingles in shingle_sets(batch["text"], words):
                 sizes.append(len(shingles))
                 nodes.append(node_of(shingles) if len(shingles) else None)
                 keys.append(block_sketches(shingles, percent) if len(shingles) else np.zeros(0, np.int64))
+                parity.append(parity_bits(shingles).tobytes() if len(shingles) else None)
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
-                names=["doc_id", "n_shingles", "node", "keys"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))),
+                 pa.array(parity, pa.binary())], names=["doc_id", "n_shingles", "node", "keys", "parity"])
     return run
 
 
@@ -143,39 +155,87 @@ def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int,
                    .mapInArrow(_verify(percent), "a LONG, b LONG").distinct(), "verified-links")
 
 
-def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow task for one pair of member blocks: pairs of nodes from different components and near sizes."""
-    rows = pa.Table.from_batches(batches)
-    side, node, comp, size, percent = (rows[n].to_numpy() for n in ("side", "node", "component", "n", "percent"))
-    left, right = np.flatnonzero(side <= 1), np.flatnonzero(side >= 1)
-    for i in left:
-        near = right[(comp[right] != comp[i]) & (node[right] > node[i])
-                     & (100 * np.minimum(size[right], size[i]) >= percent[i] * np.maximum(size[right], size[i]))]
-        if len(near):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), node[i])), pa.array(node[near])],
-                                             names=["a", "b"])
+def close_pairs(node: np.ndarray, component: np.ndarray, side: np.ndarray, size: np.ndarray,
+                parity: list[bytes], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a member block that sizes and parity sketches leave possible.
+
+    The Hamming distance of two sketches is at most the number of shingles in which
+    the sets differ, so a pair above the bound cannot link.
+    """
+    widths = np.array([len(x) // 8 for x in parity])
+    for width in np.unique(widths):
+        own = np.flatnonzero(widths == width)
+        twice = np.flatnonzero(widths == 2 * width)
+        sketch = np.frombuffer(b"".join(parity[i] for i in own), np.uint64).reshape(len(own), width)
+        wide = np.frombuffer(b"".join(parity[i] for i in twice), np.uint64).reshape(len(twice), 2 * width)
+        every = np.concatenate([own, twice])
+        sketches = np.concatenate([sketch, wide[:, :width] ^ wide[:, width:]])
+        for at, i in enumerate(own):
+            near = np.arange(at + 1, len(every))
+            j = every[near]
+            near = near[(component[j] != component[i]) & ((side[j] != side[i]) | (side[i] == 1))
+                        & (100 * np.minimum(size[j], size[i]) >= percent * np.maximum(size[j], size[i]))]
+            if len(near):
+                apart = np.bitwise_count(sketches[near] ^ sketch[at]).sum(axis=1, dtype=np.int64)
+                j = every[near]
+                j = j[apart * (100 + percent) <= (size[j] + size[i]) * (100 - percent)]
+                yield np.minimum(node[j], node[i]), np.maximum(node[j], node[i])
+
+
+def _cross_pairs(percent: int):
+    """Arrow task: possible pairs of every member block of a partition sorted by block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in _with_end(batches):
+            table = pa.Table.from_batches([batch]) if batch is not None else rest.slice(0, 0) if rest else None
+            if table is None:
+                return
+            table = pa.concat_tables([rest, table]) if rest is not None else table
+            block = [table[n].to_numpy() for n in ("key", "u", "v")]
+            new = np.ones(table.num_rows, bool)
+            new[1:] = np.logical_or.reduce([x[1:] != x[:-1] for x in block])
+            starts = np.r_[np.flatnonzero(new), table.num_rows]
+            if batch is not None:  # the last block may go on in the next batch
+                starts = starts[:-1]
+                rest = table.slice(starts[-1]) if len(starts) else table
+            node, component, side, size = (table[n].to_numpy() for n in ("node", "component", "side", "n"))
+            parity = table["parity"].to_pylist()
+            found = [pair for a, b in zip(starts[:-1], starts[1:]) if b > a + 1
+                     for pair in close_pairs(node[a:b], component[a:b], side[a:b], size[a:b], parity[a:b], percent)]
+            pairs = np.concatenate([np.zeros((2, 0), np.int64), *map(np.stack, found)], axis=1)
+            pairs = np.unique(pairs, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+    return run
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    """The batches that have rows, then None."""
+    yield from (batch for batch in batches if batch.num_rows)
+    yield None
 
 
-def remaining_pairs(members: DataFrame, components: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+def remaining_pairs(members: DataFrame, components: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of the sketch groups that still span several components.
 
-    A group's members are dealt into blocks of about ``GROUP_BLOCK`` nodes, and each
-    pair of blocks is compared in a task of its own.
+    A group's members are dealt into parts of about ``GROUP_BLOCK`` nodes, and each
+    pair of parts is a block that is compared on its own, so a large group spreads
+    over many tasks.
     """
-    found = members.join(components, members["node"] == components["id"], "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
-    found = written(found.join(sizes, "node"), "group-members")
+    found = written(members.join(components, members["node"] == components["id"], "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component")), "group-members")
     open_groups = written(found.groupBy("key").agg(
         F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low <> high").select("key", F.ceil(F.col("members") / GROUP_BLOCK).cast("int").alias("parts")),
         "open-groups")
-    spread = found.join(open_groups, "key").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    blocks = spread.select("*", other.alias("other")).select(
-        "key", "node", "component", "n", F.lit(percent).alias("percent"),
-        F.least("own", "other").alias("u"), F.greatest("own", "other").alias("v"),
-        F.when(F.col("own") == F.col("other"), 1).when(F.col("own") < F.col("other"), 0).otherwise(2).alias("side"))
-    return blocks.groupBy("key", "u", "v").applyInArrow(_cross_pairs, "a LONG, b LONG").distinct()
+    dealt = found.join(open_groups, "key").join(nodes.select("node", "n", "parity"), "node").withColumn(
+        "own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    blocks = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(
+        "key", F.least("own", "other").alias("u"), F.greatest("own", "other").alias("v"), "node", "component", "n",
+        "parity", F.when(F.col("own") == F.col("other"), 1).when(F.col("own") < F.col("other"), 0)
+        .otherwise(2).alias("side"))
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (blocks.repartition(partitions, "key", "u", "v").sortWithinPartitions("key", "u", "v")
+            .mapInArrow(_cross_pairs(percent), "a LONG, b LONG").distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -190,10 +250,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = written(docs.mapInArrow(_sketch(words, percent),
-                                       "doc_id LONG, n_shingles LONG, node LONG, keys ARRAY<LONG>"), "sketches")
+                                       "doc_id LONG, n_shingles LONG, node LONG, keys ARRAY<LONG>, parity BINARY"),
+                       "sketches")
     named = sketches.where("doc_id IS NOT NULL AND node IS NOT NULL")
-    nodes = written(named.groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n")),
-                    "nodes")
+    nodes = written(named.groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n"),
+                                                 F.first("parity").alias("parity")), "nodes")
     rows = named.select("node", F.explode("keys").alias("key"))
     groups = written(rows.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                      .where("leader <> last").select("key", "leader"), "sketch-groups")
@@ -201,8 +262,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     pairs = written(members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
                     .distinct(), "leader-pairs")
     links = verified(pairs, named, docs, words, percent)
-    sizes = nodes.select("node", "n")
-    more = written(remaining_pairs(members.select("key", "node"), connected_components(links), sizes, percent)
+    more = written(remaining_pairs(members.select("key", "node"), connected_components(links), nodes, percent)
                    .join(pairs, ["a", "b"], "left_anti"), "remaining-pairs")
     if not more.isEmpty():
         links = links.union(verified(more, named, docs, words, percent))
