@@ -53,24 +53,23 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     items = written(benchmark.where("item_id IS NOT NULL").select(
         "item_id", words_of(F.col("text")).alias("item_words")).distinct(), "benchmark-words")
     seeds = written(with_seeds(items, "item_words", "item_position").select(
-        "seed", "item_id", "item_words", "item_position").distinct(), "benchmark-seeds")
+        "seed", "item_id", "item_position", F.size("item_words").alias("n_words")).distinct(), "benchmark-seeds")
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", words_of(F.col("text")).alias("words"))
     windows = with_seeds(texts, "words", "at")
     blocks = -(-seeds.count() // block_seeds) or 1
-    found = []
-    for block in range(blocks):
-        part = seeds.where(F.pmod(F.xxhash64("seed", "item_id", "item_position"), F.lit(blocks)) == block)
-        hits = windows.join(F.broadcast(part), "seed")
-        start = F.col("at") - F.col("item_position") + 1
-        beside = F.slice("words", F.greatest(start, F.lit(1)), F.size("item_words"))
-        before = F.array_repeat(F.lit(""), F.greatest(1 - start, F.lit(0)))
-        same = F.zip_with("item_words", F.concat(before, beside), lambda a, b: F.coalesce(a == b, F.lit(False)))
-        found.append(hits.select("doc_id", "item_id", start.alias("position"), F.size("item_words").alias("n_words"),
-                                 F.size(F.filter(same, lambda x: x)).alias("matched"))
-                     .where(F.col("matched") * 100 >= F.col("n_words") * percent))
+    start = F.col("at") - F.col("item_position") + 1
+    # Only the words beside the item leave this step: a row per window must not carry its whole text.
+    beside = F.slice("words", F.greatest(start, F.lit(1)), F.col("n_words") + F.least(start - 1, F.lit(0)))
+    found = [windows.join(F.broadcast(seeds.where(F.pmod(F.xxhash64("seed", "item_id"), F.lit(blocks)) == block)), "seed")
+             .select("doc_id", "item_id", start.alias("position"), beside.alias("beside")) for block in range(blocks)]
+    hits = written(reduce(DataFrame.unionByName, found).distinct(), "benchmark-hits")
+    before = F.array_repeat(F.lit(""), F.greatest(1 - F.col("position"), F.lit(0)))
+    same = F.zip_with("item_words", F.concat(before, "beside"), lambda a, b: F.coalesce(a == b, F.lit(False)))
+    counted = hits.join(items, "item_id").select("doc_id", "item_id", "position", F.size(F.filter(same, lambda x: x))
+                                                 .alias("matched"), F.size("item_words").alias("n_words"))
     best = F.max(F.struct("matched", (-F.col("position")).alias("minus"), "n_words")).alias("best")
-    return reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(best).select(
-        "doc_id", "item_id", (-F.col("best.minus")).alias("position"), "best.matched", "best.n_words")
+    return counted.where(F.col("matched") * 100 >= F.col("n_words") * percent).groupBy("doc_id", "item_id").agg(
+        best).select("doc_id", "item_id", (-F.col("best.minus")).alias("position"), "best.matched", "best.n_words")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

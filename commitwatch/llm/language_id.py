@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from commitwatch.llm.tables import read_table
 from commitwatch.llm.training import in_fold
 
-LEVEL = 1
-PIECE = 8192  # characters encoded at a time, so that the dictionary and not the text's own past decides
+# Short matches tell languages apart in texts of a few words.
+ENCODING = dict(min_match=4, strategy=zstandard.STRATEGY_GREEDY, search_log=4, hash_log=15, chain_log=15, window_log=17,
+                write_content_size=False)
+PIECE = 2048  # characters encoded at a time, so that the dictionary and not the text's own past decides
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
@@ -54,7 +56,7 @@ def encoded_sizes(text: str, encoders: list[zstandard.ZstdCompressor]) -> list[i
 
 
 def detect_language(docs: DataFrame, folds: int = 4, fold: int = 2, per_language: int = 200,
-                    dictionary_bytes: int = 64 << 10, margin: float = 0.02) -> DataFrame:
+                    dictionary_bytes: int = 32 << 10, margin: float = 0.02) -> DataFrame:
     """Predict each text's language: ``doc_id, held_out, lang_pred, score, reliable`` per row.
 
     Dictionaries hold text of at most ``per_language`` documents with a known
@@ -71,10 +73,11 @@ def detect_language(docs: DataFrame, folds: int = 4, fold: int = 2, per_language
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = list(content)
         encoders = []
+        settings = zstandard.ZstdCompressionParameters(**ENCODING)
         for text in content.values():
             known = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            known.precompute_compress(level=LEVEL)
-            encoders.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=known, write_content_size=False))
+            known.precompute_compress(compression_params=settings)
+            encoders.append(zstandard.ZstdCompressor(dict_data=known, compression_params=settings))
         for batch in batches:
             langs, scores, sure = [], [], []
             for text in batch["text"].to_pylist():

@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from commitwatch.llm.tables import read_table, written
 
-TABLES = 10
-PROBES = 8
+TABLES = 12
+PROBES = 10
 PART_VECTORS = 4096
 PART_QUERIES = 512
-ROWS = "id LONG, vector ARRAY<DOUBLE>, bucket INT"
 
 
 def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -80,12 +79,11 @@ def _search(k: int):
         vectors = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
         order = np.argsort(ids[~asks], kind="stable")
         there, points = ids[~asks][order], vectors[~asks][order]
-        there, fresh = (there, np.arange(len(there)))
         found: list[tuple[np.ndarray, ...]] = []
         for query, vector in zip(ids[asks], vectors[asks]):
             apart = np.sqrt(((points - vector) ** 2).sum(axis=1))
             apart[there == query] = np.inf
-            near = fresh
+            near = np.arange(len(there))
             if len(near) > k:
                 near = np.flatnonzero(apart <= np.partition(apart, k - 1)[k - 1])
             near = near[np.isfinite(apart[near])]
