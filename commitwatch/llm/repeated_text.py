@@ -33,16 +33,21 @@ SPANS = "doc_id LONG, text_hash LONG, begin INT, end INT"
 PIECES = f"{SPANS}, anchor LONG, piece BINARY"
 
 
-def anchored_runs(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring windows with the same anchor: first window, number of windows, anchor and text number."""
+def anchored_runs(raw: np.ndarray, offsets: np.ndarray, length: int,
+                  count_places: bool = False) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring windows with the same anchor.
+
+    Returns per run its first window, number of windows, anchor and text number and,
+    with ``count_places``, at how many places of the run the anchor stands.
+    """
     empty = np.zeros(0, np.int64)
     if len(raw) < length:
-        return empty, empty, empty, empty
+        return empty, empty, empty, empty, empty
     size = min(ANCHOR, length)
     up, down = powers(len(raw))
     prefix = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE[raw] * up, out=prefix[1:])
-    least = mix((prefix[size:] - prefix[:-size]) * down[:len(raw) - size + 1])
+    hashes = least = mix((prefix[size:] - prefix[:-size]) * down[:len(raw) - size + 1])
     reach, step = length - size + 1, 1
     while 2 * step <= reach:
         least = np.minimum(least[:-step], least[step:])
@@ -55,8 +60,14 @@ def anchored_runs(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
     first = np.flatnonzero(new)
     count = np.diff(np.r_[first, len(least)])
-    keep = inside[first]
-    return first[keep], count[keep], least[first[keep]].view(np.int64), text[first[keep]]
+    first, count = first[inside[first]], count[inside[first]]
+    places = np.ones(len(first), np.int64)
+    if count_places and len(first):
+        spread = count + reach - 1
+        begin = np.cumsum(spread) - spread
+        at = np.arange(spread.sum()) + np.repeat(first - begin, spread)
+        places = np.add.reduceat((hashes[at] == np.repeat(least[first], spread)).astype(np.int64), begin)
+    return first, count, least[first].view(np.int64), text[first], places
 
 
 def _anchors(length: int):
@@ -65,9 +76,8 @@ def _anchors(length: int):
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for row, raw, offsets in text_slices(batch["text"]):
-                _, count, anchor, text = anchored_runs(raw, offsets, length)
-                # one place serves only so many windows; a longer run has its anchor several times
-                times = 1 + (count > length - min(ANCHOR, length) + 1)
+                _, _, anchor, text, places = anchored_runs(raw, offsets, length, count_places=True)
+                times = np.minimum(places, 2)  # periodic text has its anchor several times in one run
                 anchor, text = np.repeat(anchor, times), np.repeat(text, times)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[row + text]), pa.array(anchor)],
                                                  names=["doc_id", "anchor"])
@@ -84,7 +94,7 @@ def _pieces(length: int):
         for batch in batches:
             found: dict[tuple[int, bytes], list[tuple[int, int, int, int]]] = {}
             for row, raw, offsets in text_slices(batch["text"]):
-                first, count, anchor, text = anchored_runs(raw, offsets, length)
+                first, count, anchor, text, _ = anchored_runs(raw, offsets, length)
                 starts = np.searchsorted(text, np.arange(len(offsets)))
                 for i in range(len(offsets) - 1):
                     a, b = starts[i], starts[i + 1]
