@@ -38,7 +38,6 @@ def parser() -> argparse.ArgumentParser:
     upsert = sub.add_parser("upsert", help="merge ledger rows month by month into the latest-by-member table")
     upsert.add_argument("--root", required=True)
     upsert.add_argument("--state", required=True)
-    upsert.add_argument("--max-batches", type=int, default=None)
     return p
 
 
@@ -57,7 +56,7 @@ def run(args: argparse.Namespace, spark) -> dict:
         df = jobs.ledger_refresh(spark, args.root, out_dir=args.out)
         return {"tables": {r.key_kind: r["count"] for r in df.groupBy("key_kind").count().collect()},
                 "out": args.out}
-    df = upsert.latest_commit_upsert(spark, args.root, state_dir=args.state, max_batches=args.max_batches)
+    df = upsert.latest_commit_upsert(spark, args.root, state_dir=args.state)
     return {"keys": df.count(), "state": args.state}
 
 

@@ -74,17 +74,31 @@ def is_no_op(eligible: Column, payment_reason: Column, config: AuditConfig = DEF
 
 
 # Shape of the decision evidence that the audit reads; other fields are skipped.
-EVIDENCE_SCHEMA = "user STRUCT<employeeId: STRING, employerId: STRING>"
+EVIDENCE_SCHEMA = "document STRUCT<user: STRUCT<employeeId: STRING, employerId: STRING>>, whole BOOLEAN"
 
 
 def parse_evidence(evidence: Column) -> Column:
-    """The decision's JSON evidence as a struct ``user.employeeId, user.employerId``.
+    """Parse the decision's JSON evidence once, for :func:`evidence_id` and :func:`evidence_is_valid`.
 
-    A NULL or malformed document, a missing path or a JSON null gives NULL
-    fields.  Field names are matched case-sensitively; a non-string value comes
-    back as its JSON text.  One parse yields both IDs.
+    The text is parsed as a field of a larger document.  The field after it, ``whole``,
+    is reached only if the text is one complete JSON document with nothing behind it.
     """
-    return F.from_json(evidence, EVIDENCE_SCHEMA)
+    wrapped = F.concat(F.lit('{"document":'), evidence, F.lit(',"whole":true}'))
+    return F.from_json(wrapped, EVIDENCE_SCHEMA, {"allowSingleQuotes": "false"})
+
+
+def evidence_is_valid(parsed: Column) -> Column:
+    """True when the parsed evidence is one well-formed JSON document."""
+    return F.coalesce(parsed["whole"], F.lit(False))
+
+
+def evidence_id(parsed: Column, name: str) -> Column:
+    """``user.{name}`` of parsed evidence without double quotes.
+
+    NULL for a NULL or invalid document, a missing path or a JSON null.  Field names
+    are matched case-sensitively; a value that is no string comes back as its JSON text.
+    """
+    return F.when(evidence_is_valid(parsed), without_quotes(parsed["document"]["user"][name]))
 
 
 def without_quotes(text: Column) -> Column:
@@ -92,11 +106,6 @@ def without_quotes(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit(""))
 
 
-def evidence_is_valid(evidence: Column) -> Column:
-    """True when the evidence is one well-formed JSON document."""
-    return F.try_parse_json(evidence).isNotNull()
-
-
 def python_bool_text(flag: Column) -> Column:
     """Booleans as ``True``/``False`` (the report dialect), NULL stays NULL."""
     return F.when(flag, F.lit("True")).when(~flag, F.lit("False"))

@@ -1,6 +1,6 @@
 """Generic DataFrame operators; they take column names and know nothing of tuition."""
 
-from commitwatch.operators.latest import first_per_key, newest_first
+from commitwatch.operators.latest import first_per_key
 from commitwatch.operators.matching import (
     exclude_keys,
     expand_copies,
@@ -11,6 +11,6 @@ from commitwatch.operators.matching import (
 from commitwatch.operators.project import project_once
 
 __all__ = [
-    "exclude_keys", "expand_copies", "explode_chunks", "first_per_key", "keep_keys", "newest_first",
+    "exclude_keys", "expand_copies", "explode_chunks", "first_per_key", "keep_keys",
     "project_once", "split_copies",
 ]

@@ -6,11 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def newest_first(*columns: str) -> list[Column]:
-    """Descending order with NULLs last, for each of ``columns``."""
-    return [F.col(c).desc_nulls_last() for c in columns]
-
-
 def first_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """Keep the row ranked first by ``order`` within each ``key``.
 

@@ -51,12 +51,12 @@ def expand_copies(df: DataFrame, count: str, chunk: int = _CHUNK, spread: bool =
     Used where a join was done against a pre-grouped side that carries a
     multiplicity instead of its repeated rows.  Expansion is two-level (chunks,
     then rows within a chunk) so memory per row stays bounded for huge counts.
-    With ``spread`` the chunks are rebalanced over tasks between the two levels
-    (AQE's ``REBALANCE``), so no task generates all copies of a heavily repeated
-    row and output partitions come out evenly sized; this costs one shuffle of
-    the (unexpanded) rows, which pays off for report-sized outputs.
+    With ``spread`` the chunks are dealt evenly over ``spark.sql.shuffle.partitions``
+    tasks between the two levels, so no task generates all copies of a heavily
+    repeated row.  The count is explicit because Spark would otherwise size the
+    tasks by the few unexpanded rows.  This costs one shuffle of those rows.
     """
     chunks = split_copies(df, count, chunk)
     if spread:
-        chunks = chunks.hint("rebalance")
+        chunks = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return explode_chunks(chunks)

@@ -93,7 +93,8 @@ def invoice_rows(elements: DataFrame, invoices: DataFrame, config: AuditConfig,
 def committed_ledger_rows(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """The full ledger: one row per contributing source row, repeats kept."""
     lines, decisions = committed_current_lines(src, config)
-    current = (committed_states(src, config).join(lines, "line_id").join(decisions, "decision_id")
+    # lines meet their decisions first, so the state history, the largest table, is shuffled once
+    current = (lines.join(decisions, "decision_id").join(committed_states(src, config), "line_id")
                .select(F.lit("current").alias("source"), *LEDGER_COLUMNS[1:]))
     invoice = invoice_rows(invoice_elements(src), committed_invoices(src, config), config, [])
     return current.unionByName(invoice).unionByName(legacy_rows(src, config))

@@ -27,7 +27,7 @@ from commitwatch.functions import (
     is_no_op,
     parse_evidence,
     student_search_link,
-    without_quotes,
+    evidence_id,
 )
 from commitwatch.operators import exclude_keys, expand_copies, keep_keys, project_once
 from commitwatch.plans.ledger import LEDGER_CTES, compact_ledger, latest_lines
@@ -47,8 +47,8 @@ def decision_employers(src: Sources) -> DataFrame:
     parsed = src["payment_decisions"].select(
         F.col("id").alias("decision_id"), parse_evidence(F.col("supporting_information")).alias("ev"))
     ids = project_once(parsed, ["decision_id"],
-                       ep_id=without_quotes(F.col("ev.user.employeeId")),
-                       employer_uuid=without_quotes(F.col("ev.user.employerId")))
+                       ep_id=evidence_id(F.col("ev"), "employeeId"),
+                       employer_uuid=evidence_id(F.col("ev"), "employerId"))
     employers = src["employers"].select(F.col("uuid").alias("employer_uuid"), F.col("name").alias("ep_name"))
     return ids.join(employers, "employer_uuid")
 

@@ -7,10 +7,12 @@ under the latest-line order, so a merge is idempotent and order-insensitive:
 re-merging a batch changes nothing, and after the last batch the table equals
 the latest line by member.
 
-Each merged state is published as its own version folder ``batch-{n}-{month}``
-(see :mod:`commitwatch.sources.versioned`).  A run that stops -- between batches
-or inside one -- resumes from the newest complete version and merges the
-batches after it.
+A batch is merged by adding its best row per key as a small version folder
+``batch-{number}-{month}-{fingerprint}``; at the end of a run the additions are
+folded into the table, a version folder ``table-{number}`` (see
+:mod:`commitwatch.sources.versioned`).  The fingerprint tells which rows a batch
+held.  A run skips a batch only if one with the same rows was merged before, so a
+stopped run goes on where it ended, and new rows of any month are always merged.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ from commitwatch.sources.versioned import complete_versions, new_version
 
 log = logging.getLogger(__name__)
 
-LABEL = "batch"
+BATCH = "batch"
+TABLE = "table"
 NULL_BATCH = "none"
 
 
@@ -49,44 +52,48 @@ def batch_label(month: str | None) -> str:
     return month if month is not None else NULL_BATCH
 
 
-def _version_batch(path: str) -> str:
-    # batch-{n:06d}-{label}-{stamp}-{random}; labels hold no '-' beyond yyyy-MM
-    name = path.rsplit("/", 1)[-1]
-    parts = name.split("-")
-    return parts[2] if parts[2] == NULL_BATCH else f"{parts[2]}-{parts[3]}"
+def _number(version: str) -> int:
+    """Place of a version folder in the order written."""
+    return int(version.rsplit("/", 1)[-1].split("-")[1])
 
 
-def merge_in_batches(spark: SparkSession, rows: DataFrame, state_dir: str,
-                     max_batches: int | None = None) -> DataFrame:
+def batch_fingerprints(rows: DataFrame) -> dict[str | None, str]:
+    """Per month, a name for exactly the rows it holds; there is one entry per calendar month."""
+    content = F.xxhash64(*LINE_COLUMNS, *[F.col(c).isNull() for c in LINE_COLUMNS]).cast("decimal(38,0)")
+    found = rows.groupBy("batch").agg(F.count("*").alias("n"), F.sum(content).alias("total")).collect()
+    return {r.batch: f"{r.n:x}.{int(r.total) % (1 << 64):016x}" for r in found}
+
+
+def merge_in_batches(spark: SparkSession, rows: DataFrame, state_dir: str) -> DataFrame:
     """Merge keyed ledger ``rows`` (with a ``batch`` column) into the table under ``state_dir``.
 
-    Batches already merged by an earlier run of the same ``state_dir`` are skipped.
-    ``max_batches`` stops after that many merges (a planned stop).  Returns the
-    newest complete table.
+    All given rows count, whatever earlier runs merged.  Returns the table after the
+    last batch.
     """
-    months = [r[0] for r in rows.select("batch").distinct().collect()]
-    order = sorted(m for m in months if m is not None) + ([None] if None in months else [])
-    done = complete_versions(spark, state_dir, LABEL)
-    last = _version_batch(done[-1]) if done else None
-    labels = [batch_label(m) for m in order]
-    start = labels.index(last) + 1 if last in labels else 0
-    table_path = done[-1] if done else None
-    merged = 0
-    for index in range(start, len(order)):
-        if max_batches is not None and merged >= max_batches:
-            break
-        month = order[index]
+    prints = batch_fingerprints(rows)
+    order = sorted(m for m in prints if m is not None) + ([None] if None in prints else [])
+    tables, batches = (complete_versions(spark, state_dir, label) for label in (TABLE, BATCH))
+    merged = {path.rsplit("/", 1)[-1].split("-", 2)[2].rsplit("-", 2)[0] for path in batches}
+    number = max(map(_number, tables + batches), default=0)
+    for month in order:
+        name = f"{batch_label(month)}-{prints[month]}"
+        if name in merged:
+            continue
+        number += 1
+        path = new_version(state_dir, f"{BATCH}-{number:08d}-{name}")
         batch = rows.where(F.col("batch").isNull() if month is None else F.col("batch") == F.lit(month))
-        table = (spark.read.schema(LINE_SCHEMA).parquet(table_path) if table_path
-                 else spark.createDataFrame([], LINE_SCHEMA))
-        path = new_version(state_dir, f"{LABEL}-{index:06d}-{batch_label(month)}")
-        merge_latest(table, batch).write.mode("errorifexists").parquet(path)
-        table_path = path
-        merged += 1
-        log.info("merged batch %s into %s", batch_label(month), path)
-    if table_path is None:
+        merge_latest(spark.createDataFrame([], LINE_SCHEMA), batch).write.mode("errorifexists").parquet(path)
+        batches.append(path)
+        log.info("merged batch %s as %s", batch_label(month), path)
+    folded = _number(tables[-1]) if tables else 0
+    added = [path for path in batches if _number(path) > folded]
+    if added:
+        parts = spark.read.schema(LINE_SCHEMA).parquet(*tables[-1:], *added)
+        tables.append(new_version(state_dir, f"{TABLE}-{number + 1:08d}"))
+        first_per_key(parts, "key", line_order()).write.mode("errorifexists").parquet(tables[-1])
+    if not tables:
         return spark.createDataFrame([], LINE_SCHEMA)
-    return spark.read.schema(LINE_SCHEMA).parquet(table_path)
+    return spark.read.schema(LINE_SCHEMA).parquet(tables[-1])
 
 
 def batched_member_rows(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -96,7 +103,7 @@ def batched_member_rows(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> D
 
 
 def latest_commit_upsert(spark: SparkSession, root: str, state_dir: str | None = None,
-                         config: AuditConfig = DEFAULT_CONFIG, max_batches: int | None = None) -> DataFrame:
+                         config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keep the latest-commit-per-member table current by monthly merges of ledger rows.
 
     The batched rows are first written once, partitioned by batch, so each merge
@@ -104,9 +111,10 @@ def latest_commit_upsert(spark: SparkSession, root: str, state_dir: str | None =
     """
     state_dir = state_dir or new_run_dir(spark, "latest-commit-upsert")
     staged = new_run_dir(spark, "upsert-batches")
-    batched_member_rows(Sources(spark, root), config).write.partitionBy("batch").parquet(staged)
+    batched = batched_member_rows(Sources(spark, root), config)
+    batched.hint("rebalance", "batch").write.partitionBy("batch").parquet(staged)
     rows = spark.read.schema(LINE_SCHEMA + ", batch STRING").parquet(staged)
-    return merge_in_batches(spark, rows, state_dir, max_batches)
+    return merge_in_batches(spark, rows, state_dir)
 
 
 # Expected-result SQL (DuckDB): after the last batch the table equals the latest line by member.

@@ -28,6 +28,7 @@ def read_table_in_ranges(spark: SparkSession, url: str, table: str, column: str,
 
     Bounds come from the table itself, so the stride fits the data.  Filters and
     projections of the returned DataFrame are pushed into the range queries.
+    The last range has no upper end, so the largest value is read too.
     ``schema`` (Spark DDL) fixes the column types read, e.g. to keep IDs as text.
     """
     props = dict(properties or {})
@@ -36,5 +37,5 @@ def read_table_in_ranges(spark: SparkSession, url: str, table: str, column: str,
     lo, hi = column_bounds(spark, url, table, column, properties)
     if lo is None or hi is None or num_partitions <= 1 or lo == hi:
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, column=column, lowerBound=lo, upperBound=hi + 1,
+    return spark.read.jdbc(url, table, column=column, lowerBound=lo, upperBound=hi,
                            numPartitions=num_partitions, properties=props)

@@ -34,11 +34,11 @@ def _spark(reader):
 
 
 def test_ranges_cover_the_largest_id(spark):
-    reader = _Reader(-5, 10 ** 12)
+    reader = _Reader(-5, 2 ** 63 - 1)
     read_table_in_ranges(_spark(reader), "jdbc:x", "overrides", "id", 8, {"user": "u"}, "id BIGINT")
     bounds, data = reader.calls
     assert "MIN(id)" in bounds["table"] and "MAX(id)" in bounds["table"]
-    assert data["column"] == "id" and data["lower"] == -5 and data["upper"] == 10 ** 12 + 1
+    assert data["column"] == "id" and data["lower"] == -5 and data["upper"] == 2 ** 63 - 1
     assert data["parts"] == 8 and data["props"] == {"user": "u", "customSchema": "id BIGINT"}
 
 

@@ -49,10 +49,34 @@ def test_merges_reach_the_latest_table(spark, scratch):
 def test_resume_after_stop_and_remerge(spark, scratch):
     state = os.path.join(scratch, "state")
     rows = _rows(spark)
-    partial = merge_in_batches(spark, rows, state, max_batches=2)
+    partial = merge_in_batches(spark, rows.where("batch < '2024-02'"), state)
     assert partial.count() < len(EXPECTED)
-    os.makedirs(os.path.join(state, f"batch-000002-2024-02-{uuid.uuid4().hex}"))
+    os.makedirs(os.path.join(state, f"batch-00000009-2024-02-1.0-20240101T000000000000-{uuid.uuid4().hex[:8]}"))
     final = merge_in_batches(spark, rows, state)
     assert set(canon_rows(final.collect())) == EXPECTED
     again = merge_latest(final, rows.drop("batch"))
     assert set(canon_rows(again.collect())) == EXPECTED
+
+
+def test_same_rows_add_no_version(spark, scratch):
+    state = os.path.join(scratch, "state")
+    merge_in_batches(spark, _rows(spark), state)
+    before = sorted(os.listdir(state))
+    merge_in_batches(spark, _rows(spark), state)
+    assert sorted(os.listdir(state)) == before
+
+
+def test_second_run_merges_new_rows_of_any_month(spark, scratch):
+    """The first run ends with rows without a commit time; later rows still count."""
+    state = os.path.join(scratch, "state")
+    merge_in_batches(spark, _rows(spark), state)
+    later = [
+        ("A_1", datetime.datetime(2024, 5, 1), "Ineligible", None),         # newer commit
+        ("B_2", datetime.datetime(2024, 2, 20), "Ineligible", None),        # newer, in a merged month
+        ("C_3", datetime.datetime(2019, 1, 1), "Hit funding cap", None),    # late arrival before all months
+        ("D_4", datetime.datetime(2024, 3, 3), "Ineligible", None),         # new key
+        ("a_1 ", datetime.datetime(2023, 11, 1), "Hit funding cap", None),  # older: changes nothing
+    ]
+    rows = spark.createDataFrame(later, LINE_SCHEMA).withColumn("batch", utc_month(F.col("commit_date")))
+    final = {r.key: (r.commit_date, r.payment_reason) for r in merge_in_batches(spark, rows, state).collect()}
+    assert final == {row[0]: row[1:3] for row in later[:4]} | {"a_1 ": (datetime.datetime(2023, 12, 1), "Ineligible")}
