@@ -122,8 +122,22 @@ def _pieces(length: int):
 
 
 def shard_repeats(rows: list[tuple[int, int, int, bytes]], length: int) -> list[tuple[int, int, int, int]]:
-    """Repeated spans of a shard of ``(doc_id, begin, text_hash, piece)``, found with its suffix array."""
-    rows = sorted(rows)
+    """Repeated spans of a shard of ``(doc_id, begin, text_hash, piece)``, found with its suffix array.
+
+    The array holds the earliest copy of each piece; a later copy repeats it from end to end.
+    """
+    first: dict[bytes, tuple[int, int]] = {}
+    once, copies = [], []
+    for row in sorted(rows):
+        if first.setdefault(row[3], row[:2]) == row[:2]:
+            once.append(row)
+        else:
+            copies.append((row[0], row[2], row[1], row[1] + len(row[3])))
+    return copies + _distinct_repeats(once, length)
+
+
+def _distinct_repeats(rows: list[tuple[int, int, int, bytes]], length: int) -> list[tuple[int, int, int, int]]:
+    """Repeated spans among pieces in document order."""
     sizes = np.array([len(piece) for *_, piece in rows])
     joined = np.frombuffer(b"\0".join(piece for *_, piece in rows) + b"\0\0", np.uint8).astype(np.int64) + 2
     starts = np.cumsum(sizes + 1) - sizes - 1
