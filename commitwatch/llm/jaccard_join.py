@@ -11,10 +11,12 @@ linked documents are in the same band or in neighbouring ones.
 
 - Documents with equal sets are folded to one node before any join.
 - In a group of nodes with equal sketches each node is first paired with one
-  leader only.  Exact intersection counts verify the pairs, and connected
-  components merge them.  Only groups that still span several components have
-  their other pairs examined, in blocks of bounded size, so no link is lost and a
-  large group of copies never expands into all its pairs.
+  leader only.  Parity bits of the whole sets rule out most false pairs, exact
+  intersection counts verify the others, and connected components merge them.
+- Groups that still span several components are then compared in blocks of bounded
+  size.  At first each node proposes only its nearest partner, which merges most
+  components; all pairs between those that remain apart follow last.  So no link is
+  lost, and a large group of copies never expands into all its pairs.
 - Joins run between written tables, where Spark splits hot keys.
 """
 
@@ -34,8 +36,8 @@ from commitwatch.llm.tables import read_table, written
 
 # Block sketches sent per document and band.  Sets that need no more blocks than this
 # are joined without any loss.  Larger sets send this many of their blocks; a pair right
-# at the threshold then goes unseen with a probability below (1 - 1/e) ** 48, about 3e-10.
-MAX_BLOCKS = 48
+# at the threshold then goes unseen with a probability of about (1 - 0.95/e) ** 52, or 2e-10.
+MAX_BLOCKS = 52
 SPARE_BLOCKS = 2
 GROUP_BLOCK = 512
 
@@ -57,12 +59,19 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def _pair_sums(values: np.ndarray) -> np.ndarray:
+    """Sum of every two of a few values."""
+    i, j = np.triu_indices(len(values), 1)
+    return values[i] + values[j]
+
+
 def block_sketches(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Join keys of one set: a hash of (band, block, XOR of the block's shingles) per block.
 
-    A linked pair agrees in more than ``SPARE_BLOCKS`` blocks.  Blocks without
-    shingles say little, so they only count as a triple: three blocks that are
-    empty in both sets.
+    A linked pair agrees in three blocks or more.  A block with one shingle would match
+    every text that holds some common phrase, and an empty one says even less, so those
+    count only together: as two single shingles, one with two empty blocks, or three
+    empty blocks.  Three agreeing blocks always include such a set or a fuller block.
     """
     keys = []
     own = band_of(len(shingles), percent)
@@ -72,19 +81,19 @@ def block_sketches(shingles: np.ndarray, percent: int) -> np.ndarray:
         order = np.argsort(at, kind="stable")
         at = at[order]
         first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-        parity = np.bitwise_xor.reduceat(mix(shingles[order]), first)
-        full = at[first]
-        tag = np.uint64(band << 40)
-        if blocks > MAX_BLOCKS:
-            few = np.searchsorted(full, MAX_BLOCKS)
-            full, parity = full[:few], parity[:few]
-        else:
-            empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), full)
-            if len(empty) > SPARE_BLOCKS:
-                i, j, k = (empty[x] for x in np.array(
-                    [(a, b, c) for a in range(len(empty)) for b in range(a) for c in range(b)]).T)
-                keys.append(mix(mix(i * np.uint64(blocks * blocks) + j * np.uint64(blocks) + k) ^ tag))
-        keys.append(mix(parity ^ mix(full + tag + np.uint64(1))))
+        sent = min(blocks, MAX_BLOCKS)
+        parity = np.zeros(blocks, np.uint64)
+        parity[at[first].astype(np.int64)] = np.bitwise_xor.reduceat(mix(shingles[order]), first)
+        held = np.bincount(at.astype(np.int64), minlength=blocks)[:sent]
+        sketch = mix(parity[:sent] ^ mix(np.arange(1, sent + 1, dtype=np.uint64) + np.uint64(band << 40)))
+        keys.append(sketch[held > 1])
+        if blocks <= MAX_BLOCKS:
+            single, empty = sketch[held == 1], sketch[held == 0]
+            if len(single) > 1:
+                keys.append(mix(_pair_sums(single)))
+            if len(empty) > 1:
+                keys.append(mix(np.add.outer(single, _pair_sums(empty)).ravel()))
+                keys += [mix(empty[i] + _pair_sums(empty[i + 1:])) for i in range(len(empty) - 2)]
     return np.concatenate(keys).view(np.int64)
 
 
@@ -155,9 +164,33 @@ def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int,
                    .mapInArrow(_verify(percent), "a LONG, b LONG").distinct(), "verified-links")
 
 
+def may_link(sizes: tuple[int, int], parities: tuple[bytes, bytes], percent: int) -> bool:
+    """Whether the sizes and parity bits of two sets leave a link possible."""
+    if 100 * min(sizes) < percent * max(sizes):
+        return False
+    narrow, wide = sorted(parities, key=len)
+    a, b = int.from_bytes(narrow, "little"), int.from_bytes(wide, "little")
+    if len(wide) > len(narrow):
+        b = (b >> 8 * len(narrow)) ^ (b & ((1 << 8 * len(narrow)) - 1))
+    return (a ^ b).bit_count() * (100 + percent) <= sum(sizes) * (100 - percent)
+
+
+def possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes ``a, b`` that may link, told without their sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_a, n_b, parity_a, parity_b = (batch[x].to_pylist() for x in ("n_a", "n_b", "parity_a", "parity_b"))
+            keep = [may_link(n, p, percent) for n, p in zip(zip(n_a, n_b), zip(parity_a, parity_b))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    sides = nodes.select("node", "n", "parity")
+    return (pairs.join(sides.toDF("b", "n_b", "parity_b"), "b").join(sides.toDF("a", "n_a", "parity_a"), "a")
+            .mapInArrow(run, "a LONG, b LONG"))
+
+
 def close_pairs(node: np.ndarray, component: np.ndarray, side: np.ndarray, size: np.ndarray,
-                parity: list[bytes], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a member block that sizes and parity sketches leave possible.
+                parity: list[bytes], percent: int, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a member block that sizes and parity sketches leave possible; with ``nearest``, one per member.
 
     The Hamming distance of two sketches is at most the number of shingles in which
     the sets differ, so a pair above the bound cannot link.
@@ -178,11 +211,14 @@ def close_pairs(node: np.ndarray, component: np.ndarray, side: np.ndarray, size:
             if len(near):
                 apart = np.bitwise_count(sketches[near] ^ sketch[at]).sum(axis=1, dtype=np.int64)
                 j = every[near]
-                j = j[apart * (100 + percent) <= (size[j] + size[i]) * (100 - percent)]
+                near = apart * (100 + percent) <= (size[j] + size[i]) * (100 - percent)
+                j = j[near]
+                if nearest and len(j):
+                    j = j[[np.argmin(apart[near] / size[j])]]
                 yield np.minimum(node[j], node[i]), np.maximum(node[j], node[i])
 
 
-def _cross_pairs(percent: int):
+def _cross_pairs(percent: int, nearest: bool):
     """Arrow task: possible pairs of every member block of a partition sorted by block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -201,7 +237,8 @@ def _cross_pairs(percent: int):
             node, component, side, size = (table[n].to_numpy() for n in ("node", "component", "side", "n"))
             parity = table["parity"].to_pylist()
             found = [pair for a, b in zip(starts[:-1], starts[1:]) if b > a + 1
-                     for pair in close_pairs(node[a:b], component[a:b], side[a:b], size[a:b], parity[a:b], percent)]
+                     for pair in close_pairs(node[a:b], component[a:b], side[a:b], size[a:b], parity[a:b], percent,
+                                             nearest)]
             pairs = np.concatenate([np.zeros((2, 0), np.int64), *map(np.stack, found)], axis=1)
             pairs = np.unique(pairs, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
@@ -214,8 +251,9 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def remaining_pairs(members: DataFrame, components: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of the sketch groups that still span several components.
+def remaining_pairs(members: DataFrame, components: DataFrame, nodes: DataFrame, percent: int,
+                    nearest: bool) -> DataFrame:
+    """Candidate pairs of the sketch groups of three or more nodes that still span several components.
 
     A group's members are dealt into parts of about ``GROUP_BLOCK`` nodes, and each
     pair of parts is a block that is compared on its own, so a large group spreads
@@ -225,7 +263,7 @@ def remaining_pairs(members: DataFrame, components: DataFrame, nodes: DataFrame,
         "key", "node", F.coalesce("component", "node").alias("component")), "group-members")
     open_groups = written(found.groupBy("key").agg(
         F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low <> high").select("key", F.ceil(F.col("members") / GROUP_BLOCK).cast("int").alias("parts")),
+        .where("members > 2 AND low <> high").select("key", F.ceil(F.col("members") / GROUP_BLOCK).cast("int").alias("parts")),
         "open-groups")
     dealt = found.join(open_groups, "key").join(nodes.select("node", "n", "parity"), "node").withColumn(
         "own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
@@ -235,7 +273,7 @@ def remaining_pairs(members: DataFrame, components: DataFrame, nodes: DataFrame,
         .otherwise(2).alias("side"))
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (blocks.repartition(partitions, "key", "u", "v").sortWithinPartitions("key", "u", "v")
-            .mapInArrow(_cross_pairs(percent), "a LONG, b LONG").distinct())
+            .mapInArrow(_cross_pairs(percent, nearest), "a LONG, b LONG").distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -259,12 +297,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = written(rows.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                      .where("leader <> last").select("key", "leader"), "sketch-groups")
     members = written(rows.join(groups, "key").distinct(), "sketch-members")
-    pairs = written(members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-                    .distinct(), "leader-pairs")
+    pairs = written(possible_pairs(members.where("node <> leader").select(
+        F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), nodes, percent), "leader-pairs")
     links = verified(pairs, named, docs, words, percent)
-    more = written(remaining_pairs(members.select("key", "node"), connected_components(links), nodes, percent)
-                   .join(pairs, ["a", "b"], "left_anti"), "remaining-pairs")
-    if not more.isEmpty():
+    for nearest in (True, True, False):
+        more = written(remaining_pairs(members.select("key", "node"), connected_components(links), nodes, percent,
+                                       nearest), "remaining-pairs")
+        if more.isEmpty():
+            break
         links = links.union(verified(more, named, docs, words, percent))
     by_doc = (links.join(nodes.select(F.col("node").alias("a"), F.col("first_doc").alias("doc_a")), "a")
               .join(nodes.select(F.col("node").alias("b"), F.col("first_doc").alias("doc_b")), "b")
