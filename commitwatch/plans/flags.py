@@ -22,7 +22,7 @@ from commitwatch.sources import Sources
 def active_flags(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Undeleted flags of known schools, with key, school name, amount in units and link.
 
-    Also carries the school's ``ap_id`` for per-school breakdowns.
+    Also carries the flag's ``id`` and its school's ``ap_id``, for breakdowns and follow-ups.
     """
     flags = src["funding_flags"].where(F.col("deleted_at").isNull())
     partners = src["partners"].select(F.col("id").alias("academic_partner_id"),
@@ -33,7 +33,7 @@ def active_flags(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFram
         cents_to_units(F.col("approved_amount")).alias("approved_amount"),
         "description",
         member_link(F.col("member_uuid"), config).alias("link"),
-        F.col("academic_partner_id").alias("ap_id"))
+        F.col("academic_partner_id").alias("ap_id"), "id")
 
 
 def judge_flags(flags: DataFrame, latest_by_member: DataFrame) -> DataFrame:
@@ -53,10 +53,14 @@ def judge_flags(flags: DataFrame, latest_by_member: DataFrame) -> DataFrame:
 
 def flag_verdicts_of(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
                      ledger: DataFrame | None = None) -> DataFrame:
-    """Judged active flags of a snapshot; ``ledger`` lets jobs share one compact ledger."""
+    """Judged active flags of a snapshot; ``ledger`` lets jobs share one compact ledger.
+
+    The latest lines are rebalanced, which puts a plain shuffle on both sides of the
+    join, so that Spark can split a hot key; it does not split a join that reads a window.
+    """
     if ledger is None:
         ledger = compact_ledger(src, config)
-    return judge_flags(active_flags(src, config), latest_lines(ledger, "member"))
+    return judge_flags(active_flags(src, config), latest_lines(ledger, "member").hint("rebalance"))
 
 
 def flags_with_verdict(verdicts: DataFrame, verdict: str) -> DataFrame:
@@ -95,7 +99,7 @@ active_funding_flags AS (
     SELECT f.term_code || '_' || f.member_uuid AS key, f.created_at, p.name AS ap_name,
            CAST(f.approved_amount * 0.01 AS DECIMAL(21,2)) AS approved_amount, f.description,
            'https://example.com/payments/' || f.member_uuid AS link,
-           f.academic_partner_id AS ap_id
+           f.academic_partner_id AS ap_id, f.id
     FROM funding_flags f JOIN partners p ON p.id = f.academic_partner_id
     WHERE f.deleted_at IS NULL
 )"""
@@ -106,7 +110,7 @@ funding_flag_verdicts AS (
            CASE WHEN m.key IS NULL THEN 'unmatched'
                 WHEN a.created_at > m.commit_date THEN 'late'
                 ELSE 'on_time' END AS verdict,
-           m.commit_date, a.ap_id
+           m.commit_date, a.ap_id, a.id
     FROM active_funding_flags a LEFT JOIN latest_line_by_member m ON m.key = a.key
 )"""
 

@@ -26,6 +26,7 @@ from commitwatch.plans.flags import (
     FLAG_VERDICTS_CTE,
     LATE_FUNDING_FLAGS_SQL,
     active_flags,
+    flag_verdicts_of,
     flags_with_verdict,
     judge_flags,
 )
@@ -36,8 +37,12 @@ from commitwatch.plans.overrides import (
     MEMBER_EMPLOYERS_CTE,
     VERDICTS_CTE,
     accepted_keys,
-    enriched_compact,
+    employer_names_by_student,
     judge_overrides,
+    key_lookup,
+    logged_overrides,
+    member_employers,
+    with_employers,
 )
 from commitwatch.schemas import (
     FLAG_COLUMNS,
@@ -56,6 +61,10 @@ from commitwatch.sources.versioned import latest_version, new_version
 
 log = logging.getLogger(__name__)
 
+# Copies of a row that are sorted as one; small, so that the tasks of a sorted report get
+# about equally many report rows.
+_SORTED_CHUNK = 32
+
 
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     return out_dir.rstrip("/") if out_dir else new_run_dir(spark, purpose)
@@ -84,17 +93,26 @@ def sorted_flag_report(verdicts: DataFrame, verdict: str) -> DataFrame:
     return flags_with_verdict(verdicts, verdict).orderBy(*[F.col(c).asc_nulls_last() for c in FLAG_COLUMNS])
 
 
-def sorted_override_report(judged: DataFrame) -> DataFrame:
-    """Late override rows, newest override first (NULL creation times last).
+def late_override_rows(src: Sources, keys: DataFrame, ledger: DataFrame, config: AuditConfig) -> DataFrame:
+    """Late overrides with employer names, computed once; ``n_copies`` report rows each."""
+    lookup = _cut(key_lookup(keys, latest_lines(ledger, "student")))
+    late = judge_overrides(logged_overrides(src, config), lookup, config).where("verdict = 'late'")
+    return _cut(with_employers(late, employer_names_by_student(member_employers(src, config))))
+
+
+def sorted_override_report(late: DataFrame, file_rows: int = 1 << 20) -> DataFrame:
+    """Report of late override rows, newest override first (NULL creation times last).
 
-    Copies are split into chunks before the sort and the chunk index is the last
-    sort key, so the range partitioning spreads a heavily repeated row over tasks
-    instead of one task generating all of its copies.
+    Copies stay folded during the sort, in chunks of up to ``_SORTED_CHUNK``, and the
+    chunk index is the last sort key, so the copies of a heavily repeated row spread
+    over tasks.  The number of tasks follows from the number of report rows, about
+    ``file_rows`` each; Spark would size them by the folded rows.
     """
-    late = judged.where(F.col("verdict") == "late").select(*OVERRIDE_COLUMNS, "override_created_at", "n_copies")
-    ordered = split_copies(late, "n_copies").orderBy(
-        F.col("override_created_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in OVERRIDE_COLUMNS],
-        "_chunk")
+    total = late.agg(F.sum("n_copies")).first()[0] or 0
+    order = [F.col("override_created_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in OVERRIDE_COLUMNS],
+             F.col("_chunk")]
+    chunks = split_copies(late.select(*OVERRIDE_COLUMNS, "override_created_at", "n_copies"), "n_copies", _SORTED_CHUNK)
+    ordered = chunks.repartitionByRange(max(1, -(-total // file_rows)), *order).sortWithinPartitions(*order)
     return explode_chunks(ordered).select(*OVERRIDE_COLUMNS)
 
 
@@ -106,16 +124,15 @@ def run_audits(src: Sources, out_dir: str, config: AuditConfig = DEFAULT_CONFIG,
     report, the published version path and its row count.
     """
     ledger = _cut(compact_ledger(src, config))
-    flags = _cut(judge_flags(active_flags(src, config), latest_lines(ledger, "member")))
-    judged = judge_overrides(enriched_compact(src, config), keys if keys is not None else accepted_keys(src),
-                             latest_lines(ledger, "student"), config)
+    flags = _cut(judge_flags(active_flags(src, config), _cut(latest_lines(ledger, "member"))))
+    late = late_override_rows(src, keys if keys is not None else accepted_keys(src), ledger, config)
     out = {
         "late_funding_flags": write_counted(sorted_flag_report(flags, "late"),
                                             f"{out_dir}/late_funding_flags", FLAG_HEADER, "late_flags"),
         "unmatched_funding_flags": write_counted(sorted_flag_report(flags, "unmatched"),
                                                  f"{out_dir}/unmatched_funding_flags", FLAG_HEADER,
                                                  "unmatched_flags"),
-        "late_overrides": write_counted(sorted_override_report(judged), f"{out_dir}/late_overrides",
+        "late_overrides": write_counted(sorted_override_report(late), f"{out_dir}/late_overrides",
                                         OVERRIDE_HEADER, "late_overrides"),
     }
     for report, (path, n) in out.items():
@@ -140,10 +157,7 @@ def late_override_audit_job(spark: SparkSession, root: str, allowlist_path: str,
     checkpoint, so they are not recomputed), the report path and the row count.
     """
     src = Sources(spark, root)
-    ledger = compact_ledger(src, config)
-    judged = judge_overrides(enriched_compact(src, config), read_allowlist_csv(spark, allowlist_path),
-                             latest_lines(ledger, "student"), config)
-    late = _cut(judged.where(F.col("verdict") == "late"))
+    late = late_override_rows(src, read_allowlist_csv(spark, allowlist_path), compact_ledger(src, config), config)
     path, n = write_counted(sorted_override_report(late), f"{_out(spark, out_dir, 'late-overrides')}/late_overrides",
                             OVERRIDE_HEADER, "late_overrides", single_file)
     log.info("late overrides: %d rows written to %s", n, path)
@@ -158,7 +172,7 @@ def funding_flag_audit(spark: SparkSession, root: str, out_dir: str | None = Non
     """
     src = Sources(spark, root)
     base = _out(spark, out_dir, "flag-audit")
-    verdicts = _cut(judge_flags(active_flags(src, config), latest_lines(compact_ledger(src, config), "member")))
+    verdicts = _cut(flag_verdicts_of(src, config))
     _, n_late = write_counted(sorted_flag_report(verdicts, "late"), f"{base}/late_funding_flags",
                               FLAG_HEADER, "late_flags")
     write_counted(sorted_flag_report(verdicts, "unmatched"), f"{base}/unmatched_funding_flags",
@@ -190,8 +204,7 @@ def flag_report_csv_roundtrip(spark: SparkSession, root: str, out_dir: str | Non
                               config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the late funding flag report as CSV and read it back with the report schema."""
     src = Sources(spark, root)
-    verdicts = judge_flags(active_flags(src, config), latest_lines(compact_ledger(src, config), "member"))
-    path, _ = write_counted(sorted_flag_report(verdicts, "late"),
+    path, _ = write_counted(sorted_flag_report(flag_verdicts_of(src, config), "late"),
                             f"{_out(spark, out_dir, 'flag-report')}/late_funding_flags", FLAG_HEADER, "late_flags")
     return read_report_csv(spark, path, FLAG_SCHEMA)
 
@@ -200,9 +213,8 @@ def override_report_csv_roundtrip(spark: SparkSession, root: str, out_dir: str |
                                   config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the late override report as CSV and read it back with the report schema."""
     src = Sources(spark, root)
-    judged = judge_overrides(enriched_compact(src, config), accepted_keys(src),
-                             latest_lines(compact_ledger(src, config), "student"), config)
-    path, _ = write_counted(sorted_override_report(judged),
+    late = late_override_rows(src, accepted_keys(src), compact_ledger(src, config), config)
+    path, _ = write_counted(sorted_override_report(late),
                             f"{_out(spark, out_dir, 'override-report')}/late_overrides", OVERRIDE_HEADER,
                             "late_overrides")
     return read_report_csv(spark, path, OVERRIDE_SCHEMA)

@@ -80,73 +80,100 @@ def employer_names_by_student(tuples: DataFrame) -> DataFrame:
             .groupBy("student_id", "ep_name").agg(F.count(F.lit(1)).alias("n_copies")))
 
 
-def enriched_compact(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
-                     employer_names: DataFrame | None = None) -> DataFrame:
-    """Enriched overrides before copy expansion.
+def logged_overrides(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per override row of a known staff member and school, without employer names.
 
-    One row per override row and matching employer name, with ``n_copies`` the
-    number of enriched rows it stands for (1 when nothing matched).  Also keeps
-    the override ``id``, its ``actor_id`` and its school's ``ap_id`` for
+    Also keeps the override ``id``, its ``actor_id`` and its school's ``ap_id`` for
     diagnostics and breakdowns.
     """
-    if employer_names is None:
-        employer_names = employer_names_by_student(member_employers(src, config))
     staff = src["staff"].select(F.col("id").alias("actor_id"), F.col("last_name").alias("override_logged_by"))
     partners = src["partners"].select(F.col("id").alias("academic_partner_id"), F.col("name").alias("ap_name"))
     overrides = src["eligibility_overrides"].join(staff, "actor_id").join(partners, "academic_partner_id")
-    names = employer_names.withColumnRenamed("student_id", "student_external_id")
-    joined = overrides.join(names, "student_external_id", "left")
-    return joined.select(
+    return overrides.select(
         "id", "actor_id", F.col("academic_partner_id").alias("ap_id"),
         composite_key(F.col("term_code"), F.col("student_external_id")).alias("key"),
         "updated_at", "override_logged_by", "ap_name", "reason", "tuition_eligible",
         "student_external_id", "term_code", "comment",
         student_search_link(F.col("student_external_id"), config).alias("mp_search_url"),
-        "ep_name",
-        F.col("created_at").alias("override_created_at"),
-        F.coalesce(F.col("n_copies"), F.lit(1).cast("long")).alias("n_copies"))
+        F.col("created_at").alias("override_created_at"))
+
+
+def with_employers(overrides: DataFrame, employer_names: DataFrame) -> DataFrame:
+    """``overrides`` with ``ep_name``: one row per override row and matching employer name.
+
+    ``n_copies`` is the number of enriched rows it stands for (1 when nothing matched).
+    """
+    names = employer_names.withColumnRenamed("student_id", "student_external_id")
+    return overrides.join(names, "student_external_id", "left").select(
+        *overrides.columns, "ep_name", F.coalesce(F.col("n_copies"), F.lit(1).cast("long")).alias("n_copies"))
+
+
+def enriched_compact(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Enriched overrides before copy expansion."""
+    return with_employers(logged_overrides(src, config), employer_names_by_student(member_employers(src, config)))
+
+
+def accepted_rows(src: Sources) -> DataFrame:
+    """Allowlist keys of single-field rows, exactly as stored, repeats kept."""
+    return src["allowlist"].where(F.col("remark").isNull()).select("key")
 
 
 def accepted_keys(src: Sources) -> DataFrame:
-    """Distinct allowlist keys of single-field rows, exactly as stored."""
-    return src["allowlist"].where(F.col("remark").isNull()).select("key").distinct()
+    """The distinct keys among :func:`accepted_rows`."""
+    return accepted_rows(src).distinct()
+
+
+def key_lookup(keys: DataFrame, latest_by_student: DataFrame) -> DataFrame:
+    """All an override is judged by, one row per key that is allowlisted or has a committed line."""
+    hidden = keys.select("key", F.lit(True).alias("allowlisted"))
+    latest = latest_by_student.select(
+        "key", "commit_date", F.col("created_at").alias("line_created_at"),
+        F.col("payment_reason").alias("line_payment_reason"), F.lit(True).alias("matched"))
+    return latest.join(hidden, "key", "full_outer")
 
 
-def judge_overrides(compact: DataFrame, keys: DataFrame, latest_by_student: DataFrame,
-                    config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Compact enriched overrides with the audit's verdict and the line judged against.
+def judge_overrides(overrides: DataFrame, lookup: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``overrides`` with the audit's verdict and the line judged against, from one join with :func:`key_lookup`.
 
     Verdict is the first that applies: allowlisted, unmatched, on_time, no_op, late.
     """
-    hidden = keys.select("key", F.lit(True).alias("_allowlisted"))
-    latest = latest_by_student.select(
-        "key", "commit_date", F.col("created_at").alias("line_created_at"),
-        F.col("payment_reason").alias("line_payment_reason"), F.lit(True).alias("_matched"))
-    joined = compact.join(hidden, "key", "left").join(latest, "key", "left")
+    joined = overrides.join(lookup, "key", "left")
     late = is_late_override(F.col("updated_at"), F.col("commit_date"), F.col("line_created_at"),
                             F.col("reason"), config)
-    verdict = (F.when(F.col("_allowlisted").isNotNull(), F.lit("allowlisted"))
-               .when(F.col("_matched").isNull(), F.lit("unmatched"))
+    verdict = (F.when(F.col("allowlisted").isNotNull(), F.lit("allowlisted"))
+               .when(F.col("matched").isNull(), F.lit("unmatched"))
                .when(~late, F.lit("on_time"))
                .when(is_no_op(F.col("tuition_eligible"), F.col("line_payment_reason"), config), F.lit("no_op"))
                .otherwise(F.lit("late")))
-    return joined.withColumn("verdict", verdict).drop("_allowlisted", "_matched")
+    return joined.withColumn("verdict", verdict).drop("allowlisted", "matched")
 
 
-def judged_of(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
-              ledger: DataFrame | None = None) -> DataFrame:
-    """Judged compact overrides of a snapshot; ``ledger`` lets jobs share one compact ledger."""
+def judged_rows(src: Sources, config: AuditConfig = DEFAULT_CONFIG, ledger: DataFrame | None = None) -> DataFrame:
+    """Judged override rows of a snapshot, without employer names.
+
+    The lookup is rebalanced, which puts a plain shuffle on both sides of the join, so
+    that Spark can split a hot key; it does not split a join that reads a window.
+    """
     if ledger is None:
         ledger = compact_ledger(src, config)
-    return judge_overrides(enriched_compact(src, config), accepted_keys(src),
-                           latest_lines(ledger, "student"), config)
+    lookup = key_lookup(accepted_keys(src), latest_lines(ledger, "student")).hint("rebalance")
+    return judge_overrides(logged_overrides(src, config), lookup, config)
+
+
+def judged_of(src: Sources, config: AuditConfig = DEFAULT_CONFIG,
+              ledger: DataFrame | None = None) -> DataFrame:
+    """Judged compact overrides of a snapshot; ``ledger`` lets jobs share one compact ledger.
+
+    Employer names come last: a filter on the verdict then runs before that join,
+    and only the rows it keeps are looked up.
+    """
+    return with_employers(judged_rows(src, config, ledger), employer_names_by_student(member_employers(src, config)))
 
 
 def with_verdict(judged: DataFrame, verdict: str) -> DataFrame:
     """Expanded report rows of one verdict, in report columns.
 
-    A report is a subset of the overrides, so its copies are spread over tasks
-    (see :func:`~commitwatch.operators.expand_copies`).
+    Copies are spread over tasks (see :func:`~commitwatch.operators.expand_copies`).
     """
     rows = judged.where(F.col("verdict") == F.lit(verdict)).select(*OVERRIDE_COLUMNS, "n_copies")
     return expand_copies(rows, "n_copies", spread=True)
@@ -171,7 +198,7 @@ def committed_member_employers(spark: SparkSession, root: str) -> DataFrame:
 def enriched_overrides(spark: SparkSession, root: str) -> DataFrame:
     """Every override with key, logging staff member, school, search link and employer names."""
     compact = enriched_compact(Sources(spark, root))
-    return expand_copies(compact.select(*ENRICHED_COLUMNS, "n_copies"), "n_copies")
+    return expand_copies(compact.select(*ENRICHED_COLUMNS, "n_copies"), "n_copies", spread=True)
 
 
 def allowlist_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -182,21 +209,23 @@ def allowlist_keys(spark: SparkSession, root: str) -> DataFrame:
 def allowlisted_overrides(spark: SparkSession, root: str) -> DataFrame:
     """Enriched overrides hidden from the audit because their key is allowlisted."""
     src = Sources(spark, root)
-    rows = keep_keys(enriched_compact(src), accepted_keys(src), "key")
+    rows = with_employers(keep_keys(logged_overrides(src), accepted_rows(src), "key"),
+                          employer_names_by_student(member_employers(src)))
     return expand_copies(rows.select(*OVERRIDE_COLUMNS, "n_copies"), "n_copies", spread=True)
 
 
 def overrides_after_allowlist(spark: SparkSession, root: str) -> DataFrame:
     """Enriched overrides still subject to the audit after the allowlist exclusion."""
     src = Sources(spark, root)
-    rows = exclude_keys(enriched_compact(src), accepted_keys(src), "key")
-    return expand_copies(rows.select(*ENRICHED_COLUMNS, "n_copies"), "n_copies")
+    rows = with_employers(exclude_keys(logged_overrides(src), accepted_rows(src), "key"),
+                          employer_names_by_student(member_employers(src)))
+    return expand_copies(rows.select(*ENRICHED_COLUMNS, "n_copies"), "n_copies", spread=True)
 
 
 def override_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every enriched override with the audit's verdict and the latest line it was judged against."""
     judged = judged_of(Sources(spark, root))
-    return expand_copies(judged.select(*VERDICT_COLUMNS, "n_copies"), "n_copies")
+    return expand_copies(judged.select(*VERDICT_COLUMNS, "n_copies"), "n_copies", spread=True)
 
 
 def late_overrides(spark: SparkSession, root: str) -> DataFrame:

@@ -18,11 +18,9 @@ def late_counts(flag_verdicts: DataFrame, override_judged: DataFrame) -> DataFra
     Override rows are counted from the compact form (summing copy counts), so the
     fan-out is never materialised just to be counted.
     """
-    flags = flag_verdicts.agg(
-        F.count(F.when(F.col("verdict") == "late", F.lit(1))).cast("long").alias("n_rows"))
-    overrides = override_judged.agg(
-        F.coalesce(F.sum(F.when(F.col("verdict") == "late", F.col("n_copies"))), F.lit(0))
-        .cast("long").alias("n_rows"))
+    flags = flag_verdicts.where("verdict = 'late'").agg(F.count(F.lit(1)).alias("n_rows"))
+    overrides = override_judged.where("verdict = 'late'").agg(
+        F.coalesce(F.sum("n_copies"), F.lit(0)).cast("long").alias("n_rows"))
     return (flags.select(F.lit("late_funding_flags").alias("report"), "n_rows")
             .unionByName(overrides.select(F.lit("late_overrides").alias("report"), "n_rows")))
 

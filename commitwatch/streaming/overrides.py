@@ -12,9 +12,11 @@ from commitwatch.plans.ledger import compact_ledger, latest_lines
 from commitwatch.plans.overrides import (
     accepted_keys,
     employer_names_by_student,
-    enriched_compact,
     judge_overrides,
+    key_lookup,
+    logged_overrides,
     member_employers,
+    with_employers,
 )
 from commitwatch.schemas import OVERRIDE_COLUMNS
 from commitwatch.sources import Sources
@@ -24,14 +26,13 @@ from commitwatch.streaming.sinks import append_to_parquet, checkpointed
 def late_override_stream(src: Sources, overrides: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Streaming overrides, enriched and judged exactly as the batch audit does.
 
-    The employer lookup, the accepted keys and the latest line per student key
-    are static and checkpointed once; every micro-batch only joins to them.
+    The employer lookup and the lookup by key (accepted keys, latest lines) are
+    static and checkpointed once; every micro-batch only joins to them.
     """
     names = checkpointed(employer_names_by_student(member_employers(src, config)))
-    keys = checkpointed(accepted_keys(src))
-    latest = checkpointed(latest_lines(compact_ledger(src, config), "student"))
-    compact = enriched_compact(src.with_table("eligibility_overrides", overrides), config, names)
-    judged = judge_overrides(compact, keys, latest, config)
+    lookup = checkpointed(key_lookup(accepted_keys(src), latest_lines(compact_ledger(src, config), "student")))
+    rows = logged_overrides(src.with_table("eligibility_overrides", overrides), config)
+    judged = with_employers(judge_overrides(rows, lookup, config), names)
     late = judged.where(F.col("verdict") == "late").select(*OVERRIDE_COLUMNS, "n_copies")
     return expand_copies(late, "n_copies")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from commitwatch.plans import breakdowns, flags, ledger, overrides, summary
 from commitwatch.plans.flags import flag_verdicts_of
 from commitwatch.plans.ledger import compact_ledger, latest_lines
-from commitwatch.plans.overrides import accepted_keys, enriched_compact, judge_overrides
+from commitwatch.plans.overrides import accepted_keys, enriched_compact, judge_overrides, key_lookup
 from commitwatch.sources import Sources
 from tests.conftest import DATA_DIR
 from tests.oracle import canon_rows
@@ -56,9 +56,9 @@ def test_growing_the_allowlist_never_adds_rows(spark, sf001):
     ledger_rows = compact_ledger(src)
     compact = enriched_compact(src)
     latest = latest_lines(ledger_rows, "student")
-    base = judge_overrides(compact, accepted_keys(src), latest)
+    base = judge_overrides(compact, key_lookup(accepted_keys(src), latest))
     more_keys = accepted_keys(src).unionByName(compact.select("key").where(F.col("key").isNotNull()).limit(50))
-    grown = judge_overrides(compact, more_keys.distinct(), latest)
+    grown = judge_overrides(compact, key_lookup(more_keys.distinct(), latest))
 
     def late(j):
         return j.where("verdict = 'late'").agg(F.sum("n_copies")).first()[0] or 0

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from commitwatch.plans import breakdowns, flags, jobs, ledger, overrides, quality, summary, upsert
+from commitwatch.plans import breakdowns, flags, followups, jobs, ledger, overrides, quality, summary, upsert
 from tests.conftest import DATA_DIR
 from tests.oracle import assert_matches_sql
 
@@ -40,6 +40,10 @@ CASES = {
                                     breakdowns.ADJUSTMENT_COUNTS_BY_SCHOOL_SQL),
     "override_verdict_counts_by_staff": (breakdowns.override_verdict_counts_by_staff,
                                          breakdowns.OVERRIDE_VERDICT_COUNTS_BY_STAFF_SQL),
+    "recommitted_adjustments": (followups.recommitted_adjustments, followups.RECOMMITTED_ADJUSTMENTS_SQL),
+    "near_miss_keys": (followups.near_miss_keys, followups.NEAR_MISS_KEYS_SQL),
+    "allowlist_effect": (followups.allowlist_effect, followups.ALLOWLIST_EFFECT_SQL),
+    "late_adjustment_lag": (followups.late_adjustment_lag, followups.LATE_ADJUSTMENT_LAG_SQL),
 }
 
 ODD_DIR = os.path.join(DATA_DIR, "odd")
