@@ -100,7 +100,8 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
         windows = mix(windows)
         for a, b in zip(begins[:-1].tolist(), begins[1:].tolist()):
             if b - a >= n:
-                yield np.unique(windows[a:b - n + 1])
+                ordered = np.sort(windows[a:b - n + 1])
+                yield ordered[np.r_[True, ordered[1:] != ordered[:-1]]]
             elif b > a:
                 yield mix((words[a:b] * factors[:b - a]).sum(keepdims=True) + np.uint64(b - a))
             else:

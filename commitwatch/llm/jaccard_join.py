@@ -40,6 +40,8 @@ from commitwatch.llm.tables import read_table, written
 MAX_BLOCKS = 52
 SPARE_BLOCKS = 2
 GROUP_BLOCK = 512
+# Shingles, over several texts, whose blocks are sketched in one go.
+SKETCHED_TOGETHER = 1 << 16
 
 
 def band_of(size: int, percent: int) -> int:
@@ -65,36 +67,50 @@ def _pair_sums(values: np.ndarray) -> np.ndarray:
     return values[i] + values[j]
 
 
-def block_sketches(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of one set: a hash of (band, block, XOR of the block's shingles) per block.
+def block_sketches(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Join keys of each set: a hash of (band, block, XOR of the block's shingles) per block.
 
     A linked pair agrees in three blocks or more.  A block with one shingle would match
     every text that holds some common phrase, and an empty one says even less, so those
     count only together: as two single shingles, one with two empty blocks, or three
     empty blocks.  Three agreeing blocks always include such a set or a fuller block.
     """
-    keys = []
-    own = band_of(len(shingles), percent)
+    keys = [[np.zeros(0, np.uint64)] for _ in sets]
+    filled = [i for i, shingles in enumerate(sets) if len(shingles)]
+    if not filled:
+        return [k[0].view(np.int64) for k in keys]
+    sizes = np.array([len(sets[i]) for i in filled])
+    shingles = np.concatenate([sets[i] for i in filled])
+    own = np.array([band_of(n, percent) for n in sizes.tolist()])
     for band in (own, own + 1):
-        blocks = block_count(band, percent)
-        at = (shingles >> np.uint64(32)) % np.uint64(blocks)
+        blocks = np.array([block_count(b, percent) for b in band.tolist()])
+        begins = np.cumsum(blocks) - blocks
+        # the blocks of all sets lie one after the other
+        at = ((shingles >> np.uint64(32)) % np.repeat(blocks, sizes).astype(np.uint64)).astype(np.int64)
+        at += np.repeat(begins, sizes)
         order = np.argsort(at, kind="stable")
         at = at[order]
         first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-        sent = min(blocks, MAX_BLOCKS)
-        parity = np.zeros(blocks, np.uint64)
-        parity[at[first].astype(np.int64)] = np.bitwise_xor.reduceat(mix(shingles[order]), first)
-        held = np.bincount(at.astype(np.int64), minlength=blocks)[:sent]
-        sketch = mix(parity[:sent] ^ mix(np.arange(1, sent + 1, dtype=np.uint64) + np.uint64(band << 40)))
-        keys.append(sketch[held > 1])
-        if blocks <= MAX_BLOCKS:
-            single, empty = sketch[held == 1], sketch[held == 0]
-            if len(single) > 1:
-                keys.append(mix(_pair_sums(single)))
-            if len(empty) > 1:
-                keys.append(mix(np.add.outer(single, _pair_sums(empty)).ravel()))
-                keys += [mix(empty[i] + _pair_sums(empty[i + 1:])) for i in range(len(empty) - 2)]
-    return np.concatenate(keys).view(np.int64)
+        parity = np.zeros(blocks.sum(), np.uint64)
+        parity[at[first]] = np.bitwise_xor.reduceat(mix(shingles[order]), first)
+        held = np.bincount(at, minlength=len(parity))
+        number = np.arange(1, len(parity) + 1) - np.repeat(begins, blocks)
+        sketch = mix(parity ^ mix((number + np.repeat(band << 40, blocks)).astype(np.uint64)))
+        for i, begin, count in zip(filled, begins.tolist(), blocks.tolist()):
+            sent, within = sketch[begin:begin + min(count, MAX_BLOCKS)], held[begin:begin + min(count, MAX_BLOCKS)]
+            keys[i].append(sent[within > 1])
+            if count <= MAX_BLOCKS and np.count_nonzero(within < 2) > 1:
+                keys[i] += _joint_keys(sent[within == 1], sent[within == 0])
+    return [np.concatenate(k).view(np.int64) for k in keys]
+
+
+def _joint_keys(single: np.ndarray, empty: np.ndarray) -> list[np.ndarray]:
+    """Keys of sparse blocks: two single shingles, one with two empty blocks, or three empty blocks."""
+    keys = [mix(_pair_sums(single))]
+    if len(empty) > 1:
+        keys.append(mix(np.add.outer(single, _pair_sums(empty)).ravel()))
+        keys += [mix(empty[i] + _pair_sums(empty[i + 1:])) for i in range(len(empty) - 2)]
+    return keys
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
@@ -113,11 +129,17 @@ def _sketch(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, keys, parity = [], [], [], []
+            waiting, held = [], 0
             for shingles in shingle_sets(batch["text"], words):
                 sizes.append(len(shingles))
                 nodes.append(node_of(shingles) if len(shingles) else None)
-                keys.append(block_sketches(shingles, percent) if len(shingles) else np.zeros(0, np.int64))
                 parity.append(parity_bits(shingles).tobytes() if len(shingles) else None)
+                waiting.append(shingles)
+                held += len(shingles)
+                if held > SKETCHED_TOGETHER:
+                    keys += block_sketches(waiting, percent)
+                    waiting, held = [], 0
+            keys += block_sketches(waiting, percent)
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
@@ -176,15 +198,14 @@ def may_link(sizes: tuple[int, int], parities: tuple[bytes, bytes], percent: int
 
 
 def possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes ``a, b`` that may link, told without their sets."""
+    """The pairs ``a, b`` of ``nodes`` (``node, n, parity``) that may link, told without their sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_a, n_b, parity_a, parity_b = (batch[x].to_pylist() for x in ("n_a", "n_b", "parity_a", "parity_b"))
             keep = [may_link(n, p, percent) for n, p in zip(zip(n_a, n_b), zip(parity_a, parity_b))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sides = nodes.select("node", "n", "parity")
-    return (pairs.join(sides.toDF("b", "n_b", "parity_b"), "b").join(sides.toDF("a", "n_a", "parity_a"), "a")
+    return (pairs.join(nodes.toDF("b", "n_b", "parity_b"), "b").join(nodes.toDF("a", "n_a", "parity_a"), "a")
             .mapInArrow(run, "a LONG, b LONG"))
 
 
@@ -265,7 +286,7 @@ def remaining_pairs(members: DataFrame, components: DataFrame, nodes: DataFrame,
         F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
         .where("members > 2 AND low <> high").select("key", F.ceil(F.col("members") / GROUP_BLOCK).cast("int").alias("parts")),
         "open-groups")
-    dealt = found.join(open_groups, "key").join(nodes.select("node", "n", "parity"), "node").withColumn(
+    dealt = found.join(open_groups, "key").join(nodes, "node").withColumn(
         "own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     blocks = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(
         "key", F.least("own", "other").alias("u"), F.greatest("own", "other").alias("v"), "node", "component", "n",
@@ -297,11 +318,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = written(rows.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                      .where("leader <> last").select("key", "leader"), "sketch-groups")
     members = written(rows.join(groups, "key").distinct(), "sketch-members")
+    grouped = written(nodes.select("node", "n", "parity").join(members.select("node").distinct(), "node", "left_semi"),
+                      "grouped-nodes")
     pairs = written(possible_pairs(members.where("node <> leader").select(
-        F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), nodes, percent), "leader-pairs")
+        F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), grouped, percent), "leader-pairs")
     links = verified(pairs, named, docs, words, percent)
     for nearest in (True, True, False):
-        more = written(remaining_pairs(members.select("key", "node"), connected_components(links), nodes, percent,
+        more = written(remaining_pairs(members.select("key", "node"), connected_components(links), grouped, percent,
                                        nearest), "remaining-pairs")
         if more.isEmpty():
             break

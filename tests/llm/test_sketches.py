@@ -15,7 +15,7 @@ def test_sets_at_the_threshold_share_a_sketch_and_pass_the_parity_filter(percent
         own = rng.integers(0, 1 << 63, apart, dtype=np.uint64)
         cut = int(rng.integers(0, apart + 1))
         a, b = (np.unique(np.concatenate([shared, part])) for part in (own[:cut], own[cut:]))
-        assert np.intersect1d(block_sketches(a, percent), block_sketches(b, percent)).size
+        assert np.intersect1d(*block_sketches([a, b], percent)).size
         assert may_link((len(a), len(b)), (parity_bits(a).tobytes(), parity_bits(b).tobytes()), percent)
 
 
