@@ -322,19 +322,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                       "grouped-nodes")
     pairs = written(possible_pairs(members.where("node <> leader").select(
         F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), grouped, percent), "leader-pairs")
-    links = verified(pairs, named, docs, words, percent)
+    repeated = written(named.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("last"))
+                       .where("a <> last").select("doc_id", "a"), "repeated-ids")
+    links = verified(pairs, named, docs, words, percent).union(
+        named.join(repeated, "doc_id").select("a", F.col("node").alias("b")))
+    components = connected_components(links)
     for nearest in (True, True, False):
-        more = written(remaining_pairs(members.select("key", "node"), connected_components(links), grouped, percent,
-                                       nearest), "remaining-pairs")
+        more = written(remaining_pairs(members.select("key", "node"), components, grouped, percent, nearest),
+                       "remaining-pairs")
         if more.isEmpty():
             break
-        links = links.union(verified(more, named, docs, words, percent))
-    by_doc = (links.join(nodes.select(F.col("node").alias("a"), F.col("first_doc").alias("doc_a")), "a")
-              .join(nodes.select(F.col("node").alias("b"), F.col("first_doc").alias("doc_b")), "b")
-              .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
-    joined = connected_components(by_doc)
-    owner = written(nodes.join(joined, nodes["first_doc"] == joined["id"], "left").select(
-        "node", F.coalesce("component", "first_doc").alias("component")), "components")
+        found = verified(more, named, docs, words, percent)
+        if not found.isEmpty():
+            links = links.union(found)
+            components = connected_components(links)
+    labels = nodes.join(components, nodes["node"] == components["id"], "left").select(
+        "node", "first_doc", F.coalesce("component", "node").alias("label"))
+    smallest = labels.groupBy("label").agg(F.min("first_doc").alias("component"))
+    owner = written(labels.join(smallest, "label").select("node", "component"), "components")
     return sketches.select("doc_id", "n_shingles", "node").join(owner, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
         .alias("component_id"))

@@ -123,3 +123,10 @@ def test_benchmark_overlaps_tolerate_substitutions(spark):
 @pytest.mark.parametrize("operator", [near_duplicates, line_digests, drop_shared_lines, remove_repeats])
 def test_empty_tables(docs, operator):
     assert operator(docs.where(F.lit(False))).count() == 0
+
+
+def test_texts_under_one_id_are_one_document(spark):
+    rows = [(5, "one two three four five six"), (5, "red green blue"), (9, "red green blue"),
+            (3, "One two three four five six"), (4, "something else")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id LONG, text STRING")).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, got)) == [(3, 3), (4, 4), (5, 3), (5, 3), (9, 3)]
