@@ -120,6 +120,16 @@ def test_benchmark_overlaps_tolerate_substitutions(spark):
     assert {tuple(r) for r in found} == {(1, 9, 3, 15, 15), (2, 9, 2, 13, 15), (6, 9, -1, 13, 15)}
 
 
+def test_benchmark_overlaps_find_passages_and_shifted_words(spark):
+    long, short = [f"a{i}" for i in range(59)], [f"b{i}" for i in range(15)]
+    texts = [long[20:34], long[:29] + ["added"] + long[29:], short[:7] + ["added"] + short[7:], short[:7] + short[8:],
+             ["x"] * 5 + long[30:40] + ["y"] * 9, long[3:9] + ["added"] + long[9:16]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id LONG, text STRING")
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id LONG, text STRING")
+    found = {(r.doc_id, r.item_id, r.matched) for r in benchmark_overlaps(docs, benchmark).collect()}
+    assert found == {(0, 1, 14), (1, 1, 59), (2, 2, 15), (3, 2, 14), (5, 1, 13)}
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, line_digests, drop_shared_lines, remove_repeats])
 def test_empty_tables(docs, operator):
     assert operator(docs.where(F.lit(False))).count() == 0
