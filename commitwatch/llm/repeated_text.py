@@ -11,6 +11,10 @@ others is shuffled, by anchor.  A task builds the suffix array of its shard by i
 sorting, and suffixes that share a prefix of ``length`` bytes with their neighbour are
 the repeats.  Copies within one batch of documents are settled before the shuffle, so a
 passage that very many documents share arrives at its shard once per batch.
+
+At the edges of such a passage every document has other text around the same anchor.
+Where that makes the text around one anchor larger than a shard, its windows are dealt
+one by one instead, and each is compared with the earliest equal one.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commitwatch.llm.hashing import _BYTE, mix, powers, text_slices
@@ -197,6 +201,22 @@ def _shards(length: int):
     return run
 
 
+def window_repeats(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeated spans of ``pieces``, whose windows of ``length`` bytes are spread by their content."""
+    skip = F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)).alias("skip")
+    window = F.substring("piece", F.col("skip") + 1, F.lit(length))
+    windows = written(pieces.select("doc_id", "text_hash", "begin", "piece", skip).select(
+        "doc_id", "text_hash", (F.col("begin") + F.col("skip")).alias("begin"),
+        F.unhex(F.md5(window)).alias("window")), "windows")
+    place = F.struct("doc_id", "begin")
+    earliest = written(windows.groupBy("window").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+                       .where("earliest < latest").select("window", "earliest"), "earliest-windows")
+    again = windows.join(earliest, "window").where(place > F.col("earliest"))
+    number = F.dense_rank().over(Window.partitionBy("doc_id", "text_hash").orderBy("begin"))
+    return again.withColumn("run", F.col("begin") - number).groupBy("doc_id", "text_hash", "run").agg(
+        F.min("begin").alias("begin"), (F.max("begin") + length).alias("end")).drop("run")
+
+
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Byte spans to remove: ``doc_id, text_hash, begin, end``; spans may overlap.
 
@@ -212,8 +232,14 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     pieces = written(texts.join(wanted, "doc_id").mapInArrow(_pieces(length), PIECES), "pieces")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = pieces.where("anchor IS NOT NULL").select("doc_id", "text_hash", "begin", "anchor", "piece")
+    settled = pieces.where("anchor IS NULL").select("doc_id", "text_hash", "begin", "end")
+    large = written(shards.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("size"))
+                    .where(F.col("size") > SHARD_BYTES).select("anchor"), "large-anchors")
+    if not large.isEmpty():
+        settled = settled.union(window_repeats(shards.join(large, "anchor", "left_semi"), length))
+        shards = shards.join(large, "anchor", "left_anti")
     found = shards.repartition(partitions, "anchor").sortWithinPartitions("anchor").mapInArrow(_shards(length), SPANS)
-    return pieces.where("anchor IS NULL").select("doc_id", "text_hash", "begin", "end").union(found)
+    return settled.union(found)
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

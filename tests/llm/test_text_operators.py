@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from commitwatch.llm import repeated_text
 from commitwatch.llm.components import connected_components
 from commitwatch.llm.decontamination import benchmark_overlaps
 from commitwatch.llm.jaccard_join import near_duplicates
 from commitwatch.llm.line_dedup import drop_shared_lines, line_digests
-from commitwatch.llm.repeated_text import remove_repeats
+from commitwatch.llm.repeated_text import remove_repeats, repeated_spans
 from commitwatch.llm.suffixes import common_prefixes, suffix_array
 
 SCHEMA = "doc_id LONG, text STRING, Lines STRING, score DOUBLE, bitmap STRING"
@@ -64,6 +65,34 @@ def test_repeated_text_matches_a_scan_of_all_windows(docs):
     assert found == expected
 
 
+def test_text_around_a_common_anchor_is_not_sorted_in_one_shard(spark, docs, monkeypatch, tmp_path):
+    rng = np.random.default_rng(5)
+    letters = list("abcdefghijklmnopqrstuvwxyz ")
+    passage = "".join(rng.choice(letters, 300))
+    rows = [(1000 + i, "".join(rng.choice(letters, 150)) + passage + "".join(rng.choice(letters, 150))) for i in range(60)]
+    texts = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id LONG, text STRING")).repartition(4)
+
+    def removed(spans):
+        covered = {}
+        for r in spans.collect():
+            covered.setdefault((r.doc_id, r.text_hash), set()).update(range(r.begin, r.end))
+        return covered
+
+    expected = removed(repeated_spans(texts))
+    sort, log = repeated_text.shard_repeats, str(tmp_path / "sizes")
+
+    def logged(rows, length):
+        with open(log, "a") as out:
+            out.write(f"{sum(len(row[3]) for row in rows)}\n")
+        return sort(rows, length)
+
+    monkeypatch.setattr(repeated_text, "shard_repeats", logged)
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", 2000)
+    assert removed(repeated_spans(texts)) == expected
+    with open(log) as sizes:
+        assert max(map(int, sizes)) <= 4000
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = {}
     for doc, text in ((r.doc_id, r.text or "") for r in docs.collect()):
