@@ -6,11 +6,13 @@ its vector with the known spelling.  A passage is the mean of its words, and a
 linear softmax over it gives the probability that the passage is toxic.  Vectors
 and softmax are trained together in numpy.
 
-A document is as toxic as its worst passage: a few insults in a long text would
-vanish in an average over the whole text.  Labels are per document, so training
-takes from each toxic document the passages whose n-grams are most typical of toxic
-documents, and from each clean one the passages that look worst.  A quarter of the
-sample is set aside to turn passage log-odds into document scores.
+A document is as toxic as its worst passage, and passages are short: a single insult
+would vanish in an average over many words.  Labels are per document, so training has
+to find the passages that matter.  In each of several rounds it looks at every passage of
+every training document, and learns from the worst one of each toxic document and the
+worst few of each clean one.  What looked bad in a clean document loses weight, and the next
+round finds what is left.  A first model, trained without a quarter of the sample, tells
+from that quarter how log-odds become document scores.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commitwatch.llm.hashing import _BYTE_FOLDED, mix, powers
 from commitwatch.llm.tables import read_table
@@ -29,11 +32,12 @@ from commitwatch.llm.training import (Adam, SCORES, in_fold, joined_slices, labe
 
 BUCKETS = 1 << 17
 GRAMS = (3, 4, 5)
-WORDS = 10
-FULL = 6  # a shorter passage counts as one of this many words
+WORDS = 1  # in a passage; on held-out labels, longer passages found fewer toxic documents
 DIMENSIONS = 8
-SAMPLE_PASSAGES = 128  # passages that one training document gives at most
-COMMON = 5  # an n-gram gets a vector if it occurs at least this often in the sample
+COMMON = 3  # an n-gram gets a vector if its words occur in at least this many documents of the sample
+ROUNDS, STEPS = 8, 15  # choices of passages, and training steps after each of them
+CLEAN_WEIGHT = 2.0  # of a clean document against a toxic one, when scores are set
+WORST_CLEAN = 4  # passages of a clean document that a round learns from
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _GRAM_BYTE = np.where(_LETTER, _BYTE_FOLDED, _BYTE_FOLDED[32])  # everything outside words looks alike
@@ -87,7 +91,7 @@ def text_logits(column: pa.Array, weights: np.ndarray, bias: float) -> Iterator[
         starts, ends, begins = words_of(raw, offsets)
         first, owner = passages(begins, WORDS)
         scores = sums(word_scores(raw, starts, ends, weights), first)
-        scores = scores / np.maximum(np.diff(np.r_[first, len(starts)]), FULL)
+        scores = scores / WORDS
         out = np.zeros(len(offsets) - 1)
         full = np.flatnonzero(np.diff(owner))
         if len(full):
@@ -95,26 +99,6 @@ def text_logits(column: pa.Array, weights: np.ndarray, bias: float) -> Iterator[
         yield out + bias
 
 
-def sample_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow task: up to ``SAMPLE_PASSAGES`` passages of each training text, evenly spread over it."""
-    for batch in batches:
-        ids, labels, texts = [], [], []
-        row = 0
-        for raw, offsets in joined_slices(batch["text"]):
-            starts, ends, begins = words_of(raw, offsets)
-            first, owner = passages(begins, WORDS)
-            final = np.r_[first[1:], len(starts)] - 1
-            for i in range(len(offsets) - 1):
-                there = np.arange(owner[i], owner[i + 1])
-                for p in there[:: max(1, -(-len(there) // SAMPLE_PASSAGES))]:
-                    ids.append(batch["doc_id"][row + i].as_py())
-                    labels.append(batch["label"][row + i].as_py())
-                    texts.append(raw[starts[first[p]]:ends[final[p]]].tobytes())
-            row += len(offsets) - 1
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(labels, pa.int32()),
-                                          pa.array(texts, pa.binary())], names=["doc_id", "label", "passage"])
-
-
 def _bags(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Distinct words, the word numbers of all texts, and each text's first position in them."""
     vocabulary: dict[bytes, int] = {}
@@ -152,115 +136,121 @@ def _total(owners: np.ndarray, n: int):
     return run
 
 
-def _train(texts: list[bytes], labels: np.ndarray, typical: np.ndarray, steps: int) -> np.ndarray:
-    """Joint training of n-gram vectors and softmax; returns one weight per n-gram bucket.
-
-    ``typical`` has each bucket's log-odds in the sample (0: too rare for a vector)
-    and is where the first dimension starts.  The model is linear from vectors to
-    log-odds, so its two parts multiply out to one number per n-gram.
+class Passages:
+    """The passages of labelled documents, and the n-grams of their words."""
+
+    def __init__(self, texts: list[bytes], labels: np.ndarray):
+        self.labels = labels
+        vocabulary, self.words, begins = _bags(texts)
+        self.first, owner = passages(begins, WORDS)
+        self.doc = np.repeat(np.arange(len(texts)), np.diff(owner))
+        self.rank_base = owner[self.doc]
+        self.length = np.diff(np.r_[self.first, len(self.words)])
+        grams, owners = _grams(vocabulary)
+        self.share = (1 / np.maximum(np.bincount(owners, minlength=len(vocabulary)), 1)).astype(np.float32)
+        pairs = np.unique(np.repeat(np.arange(len(texts)), np.diff(begins)) * len(vocabulary) + self.words)
+        counts = [np.bincount(pairs[labels[pairs // len(vocabulary)] == value] % len(vocabulary), minlength=len(vocabulary))
+                  for value in (0, 1)]
+        clean, toxic = (np.bincount(grams, c[owners], BUCKETS) for c in counts)
+        docs = np.bincount(labels, minlength=2)
+        odds = np.log((toxic + 0.5) / (docs[1] + 1)) - np.log((clean + 0.5 * docs[0] / docs[1]) / (docs[0] + 1))
+        common = (clean + toxic >= COMMON)[grams]
+        self.owners = owners[common]
+        self.buckets, self.grams = np.unique(grams[common], return_inverse=True)
+        self.typical = odds[self.buckets]  # log-odds of each n-gram, where the first dimension starts
+
+    def worst(self, weights: np.ndarray) -> np.ndarray:
+        """The worst passage of each toxic document and the worst few of each clean one."""
+        word = np.bincount(self.owners, weights[self.grams], len(self.share)) * self.share
+        score = sums(word[self.words], self.first)
+        rank = np.empty(len(score), np.int64)
+        order = np.lexsort((-score, self.doc))
+        rank[order] = np.arange(len(score)) - self.rank_base[order]
+        return np.flatnonzero(rank < np.where(self.labels[self.doc] == 1, 1, WORST_CLEAN))
+
+
+def _train(sample: Passages) -> tuple[np.ndarray, float]:
+    """Joint training of n-gram vectors and softmax; returns one weight per n-gram bucket and the bias.
+
+    The model is linear from vectors to log-odds, so its two parts multiply out to one number per n-gram.
     """
-    vocabulary, words, begins = _bags(texts)
-    passage = np.repeat(np.arange(len(texts)), np.diff(begins))
-    grams, owners = _grams(vocabulary)
-    n_words = len(vocabulary)
-    every = np.bincount(owners, minlength=n_words)
-    grams, owners = grams[typical[grams] != 0], owners[typical[grams] != 0]
-    used, gram = np.unique(grams, return_inverse=True)
     rng = np.random.default_rng(7)
-    vectors = rng.normal(0, 0.1, (len(used), DIMENSIONS)).astype(np.float32)
-    vectors[:, 0] = typical[used]
+    vectors = rng.normal(0, 0.1, (len(sample.buckets), DIMENSIONS)).astype(np.float32)
+    vectors[:, 0] = sample.typical
     softmax = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
     softmax[0] = -0.1, 0.1
-    by_word, by_passage, by_token, by_gram = (
-        _total(owners, n_words), _total(passage, len(texts)), _total(words, n_words), _total(gram, len(used)))
     bias = np.zeros(2, np.float32)
-    gram_share = (1 / np.maximum(every, 1)).astype(np.float32)[:, None]
-    share = (10 / np.maximum(np.bincount(passage, minlength=len(labels)), FULL)).astype(np.float32)[:, None]
-    weight = (0.5 / np.bincount(labels, minlength=2)[labels]).astype(np.float32)
     adam = Adam([vectors, softmax, bias], 0.05)
-    for _ in range(steps):
-        word = by_word(vectors[gram]) * gram_share
-        mean = by_passage(word[words]) * share
-        logits = mean @ softmax + bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error = odds / odds.sum(axis=1, keepdims=True) * weight[:, None]
-        error[np.arange(len(labels)), labels] -= weight
-        to_word = by_token((error @ softmax.T * share)[passage]) * gram_share
-        adam.step([by_gram(to_word[owners]) + 1e-6 * vectors,
-                   mean.T @ error + 1e-4 * softmax, error.sum(axis=0)])
+    for _ in range(ROUNDS):
+        chosen = sample.worst(vectors @ (softmax[:, 1] - softmax[:, 0]))
+        passage = np.repeat(np.arange(len(chosen)), sample.length[chosen])
+        within = np.arange(len(passage)) - np.searchsorted(passage, passage)
+        vocabulary, words = np.unique(sample.words[sample.first[chosen][passage] + within], return_inverse=True)
+        held = np.isin(sample.owners, vocabulary)
+        owners = np.searchsorted(vocabulary, sample.owners[held])
+        used, grams = np.unique(sample.grams[held], return_inverse=True)
+        by_word, by_passage, by_token, by_gram = (
+            _total(owners, len(vocabulary)), _total(passage, len(chosen)), _total(words, len(vocabulary)), _total(grams, len(used)))
+        share = sample.share[vocabulary][:, None]
+        labels = sample.labels[sample.doc[chosen]]
+        weight = (0.5 / np.maximum(np.bincount(labels, minlength=2), 1)[labels]).astype(np.float32)
+        for _ in range(STEPS):
+            word = by_word(vectors[used][grams]) * share
+            mean = by_passage(word[words]) * np.float32(10 / WORDS)
+            logits = mean @ softmax + bias
+            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+            error = odds / odds.sum(axis=1, keepdims=True) * weight[:, None]
+            error[np.arange(len(labels)), labels] -= weight
+            to_word = by_token((error @ softmax.T)[passage] * np.float32(10 / WORDS)) * share
+            gradient = 1e-6 * vectors
+            gradient[used] += by_gram(to_word[owners])
+            adam.step([gradient, mean.T @ error + 1e-4 * softmax, error.sum(axis=0)])
     weights = np.zeros(BUCKETS, np.float32)
-    weights[used] = 10 * vectors @ (softmax[:, 1] - softmax[:, 0])
-    return weights
+    weights[sample.buckets] = 10 * vectors @ (softmax[:, 1] - softmax[:, 0])
+    return weights, float(bias[1] - bias[0])
 
 
-def fit(texts: list[bytes], labels: np.ndarray, docs: np.ndarray, steps: int = 80) -> tuple[np.ndarray, float]:
-    """Weight of each n-gram bucket and the bias, from labelled passages.
-
-    ``labels`` and ``docs`` hold each passage's label and document number.
-    """
+def fit(texts: list[bytes], labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weight of each n-gram bucket and the bias, from labelled texts."""
     if len(np.unique(labels)) < 2:
         return np.zeros(BUCKETS, np.float32), 5.0 if labels.sum() else -5.0
-    vocabulary, words, begins = _bags(texts)
-    grams, owners = _grams(vocabulary)
-    passage = np.repeat(np.arange(len(texts)), np.diff(begins))
-    fitting = docs % 4 > 0
-    pairs = np.unique(docs[passage][fitting[passage]] * len(vocabulary) + words[fitting[passage]])
-    toxic = np.zeros(docs.max() + 1, np.int64)
-    toxic[docs] = labels
-    counts = [np.bincount(grams, np.bincount(pairs[toxic[pairs // len(vocabulary)] == value] % len(vocabulary),
-                                             minlength=len(vocabulary))[owners], BUCKETS) for value in (0, 1)]
-    typical = np.log((counts[1] + 1) / (1 + counts[1].sum())) - np.log((counts[0] + 1) / (1 + counts[0].sum()))
-    typical[counts[0] + counts[1] < COMMON] = 0
-    by_word = np.bincount(owners, typical[grams], len(vocabulary)) / np.maximum(
-        np.bincount(owners, minlength=len(vocabulary)), 1)
-    worst = np.full(len(texts), -np.inf)
-    np.maximum.at(worst, passage, by_word[words])
-    order = np.lexsort((-worst, docs))
-    rank = np.empty(len(docs), np.int64)
-    rank[order] = np.arange(len(docs)) - np.searchsorted(docs[order], docs[order])
-    chosen = np.flatnonzero(fitting & (rank < np.where(labels == 1, 2, 8)))
-    weights = _train([texts[i] for i in chosen], labels[chosen], typical, steps)
-    return _calibrated(texts, labels, docs, ~fitting, weights)
-
-
-def _calibrated(texts: list[bytes], labels: np.ndarray, docs: np.ndarray, aside: np.ndarray,
-                weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """Scale the weights and set the bias by the documents set aside, a clean one counting four times."""
-    if len(np.unique(labels[aside])) < 2:
-        aside = np.ones(len(texts), bool)
-    odds = np.concatenate([*text_logits(pa.array([t for t, a in zip(texts, aside) if a], pa.binary()), weights, 0.0)])
-    top = np.full(docs.max() + 1, -np.inf)
-    label = np.zeros(docs.max() + 1, np.int64)
-    np.maximum.at(top, docs[aside], odds)
-    label[docs] = labels
-    there = np.isfinite(top)
-    x, y = top[there], label[there]
-    middle, spread = x.mean(), x.std() + 1e-6
+    weights, bias = _train(Passages(texts, labels))
+    aside = np.arange(len(texts)) % 4 == 0
+    if len(np.unique(labels[aside])) < 2 or len(np.unique(labels[~aside])) < 2:
+        return weights, bias
+    trial = _train(Passages([t for t, a in zip(texts, aside) if not a], labels[~aside]))
+    odds = np.concatenate([*text_logits(pa.array([t for t, a in zip(texts, aside) if a], pa.binary()), *trial)])
+    scale, shift = _line(odds, labels[aside])
+    return (weights * scale).astype(np.float32), bias * scale + shift
+
+
+def _line(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Scale and shift that turn log-odds into those of the labels, a clean document counting ``CLEAN_WEIGHT`` times."""
+    middle, spread = odds.mean(), odds.std() + 1e-6
     line = [np.array([1.0]), np.array([0.0])]
     adam = Adam(line, 0.05)
-    weight = np.where(y == 1, 1.0, 4.0)
+    weight = np.where(labels == 1, 1.0, CLEAN_WEIGHT)
     for _ in range(600):
-        z = (x - middle) / spread
-        error = (1 / (1 + np.exp(-(line[0] * z + line[1]))) - y) * weight / weight.sum()
+        z = (odds - middle) / spread
+        error = (1 / (1 + np.exp(-(line[0] * z + line[1]))) - labels) * weight / weight.sum()
         adam.step([(error @ z)[None] + 1e-4 * line[0], error.sum(keepdims=True)])
     scale = float(line[0][0] / spread)
-    return (weights * scale).astype(np.float32), float(line[1][0] - scale * middle)
+    return scale, float(line[1][0] - scale * middle)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0,
-                    per_class: int = 2000) -> DataFrame:
+                    per_class: int = 2000, longest: int = 1 << 16) -> DataFrame:
     """Score each text from 0 to 1; returns ``doc_id, held_out, score, predicted`` per row.
 
     Trains on at most ``per_class`` documents of each label, none of them from the
-    held-out ``fold``.  Every whole text is scored.  A null, empty or wordless text
+    held-out ``fold`` or longer than ``longest`` bytes, so that the sample is bounded.  Every whole
+    text is scored, however long.  A null, empty or wordless text
     gets the score of a passage without insults, and so does every text if no label
     says toxic.  Only ``doc_id`` and ``text`` of the documents are read.
     """
     sample = labelled_sample(docs, labels, "toxic", in_fold(folds, fold), per_class)
-    rows = sample.mapInArrow(sample_passages, "doc_id LONG, label INT, passage BINARY").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("passage", "ascending")])
-    ids = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)[1]
-    weights, bias = fit(rows["passage"].to_pylist(), rows["label"].to_numpy().astype(np.int64), ids)
+    rows = sample.where(F.octet_length("text") <= longest).orderBy("doc_id", "text").collect()
+    weights, bias = fit([row.text.encode() for row in rows], np.array([row.label for row in rows], np.int64))
     model = docs.sparkSession.sparkContext.broadcast((weights, bias))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
