@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Copies are expanded in chunks of this many rows, so no single row ever holds an
-# array longer than about a million elements, even for counts near 10**12, and a
-# hot row's chunks can be spread over tasks.
-_CHUNK = 1 << 20
+# Copies are expanded in chunks of this many rows, so no single row ever holds a
+# longer array, even for counts near 10**12, and a hot row's chunks can be spread
+# over tasks.
+_CHUNK = 1 << 16
 
 
 def exclude_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -51,12 +51,15 @@ def expand_copies(df: DataFrame, count: str, chunk: int = _CHUNK, spread: bool =
     Used where a join was done against a pre-grouped side that carries a
     multiplicity instead of its repeated rows.  Expansion is two-level (chunks,
     then rows within a chunk) so memory per row stays bounded for huge counts.
-    With ``spread`` the chunks are dealt evenly over ``spark.sql.shuffle.partitions``
-    tasks between the two levels, so no task generates all copies of a heavily
-    repeated row.  The count is explicit because Spark would otherwise size the
-    tasks by the few unexpanded rows.  This costs one shuffle of those rows.
+    With ``spread`` the chunks are dealt evenly between the two levels, so no task
+    generates all copies of a heavily repeated row.  The number of tasks is explicit,
+    because Spark would otherwise size them by the few unexpanded rows.  It is the
+    number of cores, since more tasks would not finish sooner, and a small report
+    should not run as hundreds of empty tasks.  This costs one shuffle of those rows.
     """
     chunks = split_copies(df, count, chunk)
     if spread:
-        chunks = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        spark = df.sparkSession
+        chunks = chunks.repartition(min(spark.sparkContext.defaultParallelism,
+                                        int(spark.conf.get("spark.sql.shuffle.partitions"))))
     return explode_chunks(chunks)

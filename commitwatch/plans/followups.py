@@ -26,6 +26,7 @@ from commitwatch.plans.overrides import (
     key_lookup,
     logged_overrides,
 )
+from commitwatch.plans.upsert import utc_month
 from commitwatch.session import scratch_root
 from commitwatch.sources import Sources
 
@@ -172,11 +173,11 @@ def exact_medians(values: DataFrame, group: list[str], value: str) -> DataFrame:
 
 
 def lags(late: DataFrame) -> DataFrame:
-    """Days between commit and late adjustment, per kind, school and month of the adjustment."""
+    """Days between commit and late adjustment, per kind, school and UTC month of the adjustment."""
     micros = F.unix_micros("logged_at") - F.unix_micros("commit_date")
     group = ["kind", "academic_partner_id", "month"]
     rows = late.select(
-        "kind", F.col("ap_id").alias("academic_partner_id"), F.trunc("logged_at", "month").alias("month"), "ap_name",
+        "kind", F.col("ap_id").alias("academic_partner_id"), F.to_date(utc_month(F.col("logged_at")), "yyyy-MM").alias("month"), "ap_name",
         F.when(micros > 0, micros / F.lit(86400e6)).alias("days"))
     totals = rows.groupBy(*group).agg(
         F.max("ap_name").alias("ap_name"), F.count(F.lit(1)).alias("n_late"), F.count("days").alias("n_after_commit"),

@@ -34,7 +34,7 @@ def late_override_stream(src: Sources, overrides: DataFrame, config: AuditConfig
     rows = logged_overrides(src.with_table("eligibility_overrides", overrides), config)
     judged = with_employers(judge_overrides(rows, lookup, config), names)
     late = judged.where(F.col("verdict") == "late").select(*OVERRIDE_COLUMNS, "n_copies")
-    return expand_copies(late, "n_copies")
+    return expand_copies(late, "n_copies", spread=True)
 
 
 def run_late_override_stream(src: Sources, overrides: DataFrame, output_dir: str, checkpoint_dir: str,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from commitwatch.plans.followups import around, exact_medians, late_changes
+from commitwatch.plans.followups import around, exact_medians, lags, late_changes
 from commitwatch.plans.overrides import override_verdicts
 from tests.builders import BASE, day, make_sources
 
@@ -64,3 +64,18 @@ def test_a_hot_key_is_split_in_the_verdict_join(spark, scratch):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_months_of_the_lag_report_are_utc_in_every_session(spark):
+    # logged on 31 January in New York, but on 1 February in UTC
+    late = spark.sql("""SELECT 'flag' AS kind, 1L AS ap_id, 'School A' AS ap_name, id, timestamp_micros(logged) AS logged_at,
+                               timestamp_micros(logged - 43200000000) AS commit_date
+                        FROM VALUES (1, 1706756400000000), (2, 1706842800000000) AS t(id, logged)""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            row, = lags(late).collect()
+            assert (str(row.month), row.n_late, row.median_days) == ("2024-02-01", 2, 0.5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -13,6 +13,16 @@ def test_copies_of_one_row_spread_over_tasks(spark):
     assert sum(r["count"] for r in out) == 8000 and len(out) >= 4 and max(r["count"] for r in out) <= 4000
 
 
+def test_a_small_report_has_no_more_tasks_than_cores(spark):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        rows = expand_copies(spark.createDataFrame([("a", 2), ("b", 1)], "k STRING, n LONG"), "n", spread=True)
+        assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_copies_of_one_row_spread_over_a_sorted_report(spark):
     values = [F.lit(None).alias(c) if c != "key" else F.col("id").cast("string").alias(c) for c in OVERRIDE_COLUMNS]
     rows = spark.range(20).select(*values, F.current_timestamp().alias("override_created_at"),
