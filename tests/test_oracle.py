@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from commitwatch.plans import breakdowns, flags, followups, jobs, ledger, overrides, quality, summary, upsert
+from commitwatch.plans import breakdowns, flags, followups, jobs, ledger, overrides, payments, quality, summary, upsert
 from tests.conftest import DATA_DIR
 from tests.oracle import assert_matches_sql
 
@@ -44,6 +44,9 @@ CASES = {
     "near_miss_keys": (followups.near_miss_keys, followups.NEAR_MISS_KEYS_SQL),
     "allowlist_effect": (followups.allowlist_effect, followups.ALLOWLIST_EFFECT_SQL),
     "late_adjustment_lag": (followups.late_adjustment_lag, followups.LATE_ADJUSTMENT_LAG_SQL),
+    "double_payments": (payments.double_payments, payments.DOUBLE_PAYMENTS_SQL),
+    "cross_school_verdicts": (payments.cross_school_verdicts, payments.CROSS_SCHOOL_VERDICTS_SQL),
+    "unmatched_reasons": (payments.unmatched_reasons, payments.UNMATCHED_REASONS_SQL),
 }
 
 ODD_DIR = os.path.join(DATA_DIR, "odd")
