@@ -28,13 +28,21 @@ LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
-def language_samples(docs: DataFrame, held_out, per_language: int) -> DataFrame:
-    """``lang, text`` of at most ``per_language`` training documents of each language, picked by a hash of the id."""
+def language_samples(docs: DataFrame, held_out, per_language: int, languages: int, length: int) -> DataFrame:
+    """``lang, doc_id, text`` of at most ``per_language`` training documents for each of the commonest ``languages``.
+
+    Documents are picked by a hash of their id.  Their number is bounded, so the ids are broadcast and
+    no text is shuffled.  Each text begins at a place chosen by that hash, goes on from its start once it
+    ends, and has ``length`` characters at most, so openings that many documents share don't fill the sample.
+    """
     pool = docs.where(~held_out & F.col("lang").isNotNull()).select("doc_id", F.col("lang").alias("lang"))
+    common = pool.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = pool.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    return docs.select("doc_id", "text").join(picked.select("doc_id", "lang").distinct(), "doc_id").select(
-        "lang", "doc_id", "text")
+    picked = (pool.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+              .join(F.broadcast(common), "lang").select("doc_id", "lang").distinct())
+    begin = F.pmod(F.xxhash64("doc_id", F.lit("begin")), F.greatest(F.length("text"), F.lit(1))).cast("int") + 1
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
+        "lang", "doc_id", F.left(F.concat(F.substring("text", begin, F.length("text")), F.lit("\n"), "text"), F.lit(length)).alias("text"))
 
 
 def dictionaries(rows: list[tuple[str, str | None]], size: int) -> dict[str, bytes]:
@@ -56,18 +64,17 @@ def encoded_sizes(text: str, encoders: list[zstandard.ZstdCompressor]) -> list[i
 
 
 def detect_language(docs: DataFrame, folds: int = 4, fold: int = 2, per_language: int = 200,
-                    dictionary_bytes: int = 32 << 10, margin: float = 0.02) -> DataFrame:
+                    languages: int = 500, dictionary_bytes: int = 32 << 10, margin: float = 0.02) -> DataFrame:
     """Predict each text's language: ``doc_id, held_out, lang_pred, score, reliable`` per row.
 
-    Dictionaries hold text of at most ``per_language`` documents with a known
-    ``lang``, none of them from the held-out ``fold``.  A text that is null or has no
+    Dictionaries hold text of at most ``per_language`` documents for each of the ``languages`` that most
+    documents have as their ``lang``, none of them from the held-out ``fold``.  A text that is null or has no
     letter is ``und`` with score 0, and so is every text if no language is known.
     ``score`` is the share of the best language when sizes are read as code lengths.
     ``reliable`` is false if the second-best size is within ``margin`` of the best.
     """
-    sample = language_samples(docs, in_fold(folds, fold), per_language)
-    rows = sample.orderBy("lang", "doc_id", "text").select(
-        "lang", F.substring("text", 1, dictionary_bytes)).collect()
+    sample = language_samples(docs, in_fold(folds, fold), per_language, languages, dictionary_bytes)
+    rows = sample.orderBy("lang", "doc_id", "text").select("lang", "text").collect()
     content = dictionaries([tuple(row) for row in rows], dictionary_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
