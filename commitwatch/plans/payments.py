@@ -22,6 +22,7 @@ from commitwatch.plans.ledger import (
     committed_states,
     compact_ledger,
     invoice_rows,
+    latest_lines,
     legacy_rows,
     line_order,
 )
@@ -29,10 +30,15 @@ from commitwatch.plans.overrides import (
     ENRICHED_CTE,
     MEMBER_EMPLOYERS_CTE,
     VERDICTS_CTE,
+    accepted_keys,
     judge_overrides,
     judged_rows,
+    logged_overrides,
 )
+from commitwatch.session import new_run_dir, scratch_root
 from commitwatch.sources import Sources
+from commitwatch.sources.csv import write_report_csv
+from commitwatch.sources.versioned import new_version
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -148,6 +154,26 @@ def why_unmatched(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFra
         F.coalesce("found", F.array().cast("array<string>")).alias("states"))
 
 
+def contradicted_payments(src: Sources, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Latest committed payments that contradict the eligibility decision now in force, one row per decision.
+
+    The newest decision of a key is in force, and if several are equally new, each of them is.
+    """
+    decisions = (logged_overrides(src, config).where("key IS NOT NULL AND updated_at IS NOT NULL AND tuition_eligible IS NOT NULL")
+                 .select("id", "key", F.col("ap_id").alias("academic_partner_id"), "ap_name", "override_logged_by",
+                         "tuition_eligible", "updated_at").dropDuplicates(["id"]))
+    newest = decisions.groupBy("key").agg(F.max("updated_at").alias("updated_at"))
+    payments = latest_lines(compact_ledger(src, config), "student").select("key", "payment_reason", "commit_date")
+    eligible, reason = F.col("tuition_eligible"), F.col("payment_reason")
+    contradiction = ((eligible & reason.isin(*config.denied_labels))
+                     | (~eligible & reason.isin(*config.paid_labels, config.cap_label)))
+    return (decisions.join(newest, ["key", "updated_at"]).join(payments, "key").where(contradiction)
+            .join(accepted_keys(src), "key", "left_anti")
+            .select("id", "key", "academic_partner_id", "ap_name", "override_logged_by", "tuition_eligible", "updated_at",
+                    "payment_reason", "commit_date",
+                    F.coalesce(F.col("updated_at") > F.col("commit_date"), F.lit(False)).alias("after_commit")))
+
+
 # ---- queries over a folder of source tables -------------------------------------------
 
 def double_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -165,6 +191,19 @@ def unmatched_reasons(spark: SparkSession, root: str) -> DataFrame:
     return why_unmatched(Sources(spark, root))
 
 
+def payments_to_correct(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Payments that contradict the decision in force, also written as one CSV worklist per school.
+
+    The worklists are folders ``school=<id>`` in a new version folder under ``out_dir``.  Rows are
+    rebalanced by school, so a school has few files, and a very large one is still written by several tasks.
+    """
+    scratch_root(spark)
+    found = contradicted_payments(Sources(spark, root)).checkpoint()
+    lists = found.withColumn("school", F.col("academic_partner_id")).hint("rebalance", "school")
+    write_report_csv(lists, new_version(out_dir or new_run_dir(spark, "payments-to-correct")), lists.columns, folder_by="school")
+    return found
+
+
 # ---- expected-result SQL (DuckDB) -------------------------------------------------------------
 
 _LOWER = f"translate({{}}, '{_UPPER}', '{_UPPER.lower()}')"
@@ -268,3 +307,16 @@ again AS (
 SELECT id, key, ap_id AS academic_partner_id, ap_name, updated_at, verdict, own_school_verdict
 FROM again WHERE verdict <> own_school_verdict
 """
+
+PAYMENTS_TO_CORRECT_SQL = f"""
+WITH {_CTES},
+decisions AS (SELECT DISTINCT id, key, ap_id, ap_name, override_logged_by, tuition_eligible, updated_at FROM enriched
+              WHERE key IS NOT NULL AND updated_at IS NOT NULL AND tuition_eligible IS NOT NULL)
+SELECT d.id, d.key, d.ap_id AS academic_partner_id, d.ap_name, d.override_logged_by, d.tuition_eligible, d.updated_at,
+       l.payment_reason, l.commit_date, coalesce(d.updated_at > l.commit_date, false) AS after_commit
+FROM decisions d JOIN latest_line_by_student l ON l.key = d.key
+WHERE d.updated_at = (SELECT max(updated_at) FROM decisions n WHERE n.key = d.key)
+  AND d.key NOT IN (SELECT key FROM allowlist_keys)
+  AND ((d.tuition_eligible AND l.payment_reason IN ('Ineligible', 'Did Not Meet Corporate Requirement(s)'))
+       OR (NOT d.tuition_eligible AND l.payment_reason IN ('Full Payment Facilitated', 'Hit Annual TA Cap', 'Hit funding cap')))
+"""

@@ -35,13 +35,15 @@ _DIALECT = {
 }
 
 
-def write_report_csv(df: DataFrame, path: str, header: list[str], single_file: bool = False) -> None:
+def write_report_csv(df: DataFrame, path: str, header: list[str], single_file: bool = False,
+                     folder_by: str | None = None) -> None:
     """Write ``df`` as a CSV report under ``header`` labels into the new folder ``path``.
 
     ``path`` must not exist yet (see :mod:`commitwatch.sources.versioned`).  Row
     order within and across part files follows the DataFrame's order.  With
     ``single_file`` the rows are funnelled into one task and one file; use it only
-    for reports known to be small.
+    for reports known to be small.  With ``folder_by``, a header label, each value of
+    that column gets a folder of its own, ``label=value``, and its files leave the column out.
     """
     if len(header) != len(df.columns):
         raise ValueError("one header label per column is needed")
@@ -54,7 +56,8 @@ def write_report_csv(df: DataFrame, path: str, header: list[str], single_file: b
     out = df.select(*cols)
     if single_file:
         out = out.coalesce(1)
-    out.write.options(**_DIALECT).option("header", "true").mode("errorifexists").csv(path)
+    writer = out.write.partitionBy(folder_by) if folder_by else out.write
+    writer.options(**_DIALECT).option("header", "true").mode("errorifexists").csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

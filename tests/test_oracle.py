@@ -46,6 +46,7 @@ CASES = {
     "late_adjustment_lag": (followups.late_adjustment_lag, followups.LATE_ADJUSTMENT_LAG_SQL),
     "double_payments": (payments.double_payments, payments.DOUBLE_PAYMENTS_SQL),
     "cross_school_verdicts": (payments.cross_school_verdicts, payments.CROSS_SCHOOL_VERDICTS_SQL),
+    "payments_to_correct": (payments.payments_to_correct, payments.PAYMENTS_TO_CORRECT_SQL),
     "unmatched_reasons": (payments.unmatched_reasons, payments.UNMATCHED_REASONS_SQL),
 }
 

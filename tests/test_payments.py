@@ -1,6 +1,8 @@
 """Questions about payments, on small made-up snapshots worked out by hand."""
 
-from commitwatch.plans.payments import judged_by_own_school, paid_lines, paid_repeatedly, why_unmatched
+import glob
+
+from commitwatch.plans.payments import contradicted_payments, judged_by_own_school, paid_lines, paid_repeatedly, payments_to_correct, why_unmatched
 from tests.builders import day, make_sources
 
 
@@ -45,3 +47,21 @@ def test_reasons_for_unmatched_adjustments(spark):
     assert rows == {("override", 0): ("not_committed", 3, ["Pending Review", "SENT"]), ("override", 1): ("unseen_commit", 1, [" COMMITTED "]),
                     ("override", 2): ("no_payment", 0, []), ("override", 3): ("no_key", 0, []),
                     ("flag", 1): ("not_committed", 2, ["Pending Review", "SENT"])}
+
+
+def test_only_the_newest_decision_counts_against_a_payment(spark):
+    src = make_sources(
+        spark, partners=[(1, "School A")], staff=[(1, "Lee")],
+        student_term_lines=[(i, "T1", s, f"u-{s}", 1, i, None, "Committed", day(1)) for i, s in enumerate("AB", 1)],
+        line_states=[(i, "Committed", day(5)) for i in (1, 2)],
+        payment_decisions=[(1, "Full Payment Facilitated", None), (2, "Ineligible", None)],
+        # A: refused before the commit, then again after it; B: refused, which agrees with the payment
+        eligibility_overrides=[(1, "T1", "A", 1, 1, "other", False, "n", day(2), day(3)), (2, "T1", "A", 1, 1, "other", False, "n", day(2), day(8)),
+                               (3, "T1", "B", 1, 1, "other", True, "n", day(2), day(3)), (4, "T1", "B", 1, 1, "other", False, "n", day(2), day(4))] * 2)
+    assert [(r.id, r.after_commit) for r in contradicted_payments(src).collect()] == [(2, True)]
+
+
+def test_each_school_gets_a_worklist(spark, sf001, scratch):
+    found = payments_to_correct(spark, sf001, scratch)
+    lists = {int(path.rsplit("=", 1)[1]) for path in glob.glob(f"{scratch}/*/school=*")}
+    assert lists == {row.academic_partner_id for row in found.collect()} and lists
