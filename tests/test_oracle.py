@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from commitwatch.plans import breakdowns, flags, followups, jobs, ledger, overrides, payments, quality, summary, upsert
+from commitwatch.plans import breakdowns, flags, followups, history, jobs, ledger, overrides, payments, quality, summary, upsert
 from tests.conftest import DATA_DIR
 from tests.oracle import assert_matches_sql
 
@@ -47,6 +47,7 @@ CASES = {
     "double_payments": (payments.double_payments, payments.DOUBLE_PAYMENTS_SQL),
     "cross_school_verdicts": (payments.cross_school_verdicts, payments.CROSS_SCHOOL_VERDICTS_SQL),
     "payments_to_correct": (payments.payments_to_correct, payments.PAYMENTS_TO_CORRECT_SQL),
+    "payment_history": (history.payment_history, history.PAYMENT_HISTORY_SQL),
     "unmatched_reasons": (payments.unmatched_reasons, payments.UNMATCHED_REASONS_SQL),
 }
 
