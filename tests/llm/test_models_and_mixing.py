@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from commitwatch.llm.language_id import detect_language
 from commitwatch.llm.mixing import mix_sources
-from commitwatch.llm.nearest import nearest_neighbours
+from commitwatch.llm.nearest import cells, fineness, nearest_neighbours
 from commitwatch.llm.preferences import format_preferences
 from commitwatch.llm.quality import quality_scores
 from commitwatch.llm.toxicity import toxicity_scores
@@ -79,6 +79,32 @@ def test_neighbours_reach_nine_tenths_of_the_true_ones(spark):
     assert hits >= 0.9 * 300 and set(found) <= set(range(0, 1500, 50))
 
 
+def test_a_common_vector_and_repeated_ids(spark):
+    # half the rows share one vector, and id 3 has two vectors
+    rows = [(i, [1.0, 0.5, 0.25] if i % 2 else [float(i), 1.0, -1.0]) for i in range(200)] + [(3, [2.0, 1.0, -1.0]), (5, [1.0, 0.5, 0.25])]
+    vectors = spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<DOUBLE>")
+    found = {}
+    for r in nearest_neighbours(vectors, F.col("vec_id") < 6, k=7).collect():
+        found.setdefault(r.query_id, []).append((r.rank, r.score, r.vec_id))
+    for query in range(6):
+        apart = {}
+        for own in (np.array(v) for i, v in rows if i == query):
+            for i, v in rows:
+                if i != query:
+                    apart[i] = min(apart.get(i, np.inf), float(np.sqrt(((np.array(v) - own) ** 2).sum())))
+        best = sorted((score, i) for i, score in apart.items())[:7]
+        assert sorted(found[query]) == [(rank, *pair) for rank, pair in enumerate(best, 1)]
+    assert nearest_neighbours(vectors.where("false"), F.lit(True)).count() == 0
+
+
+def test_cells_grow_in_number_with_the_table():
+    vectors = np.random.default_rng(4).normal(size=(4000, 16))
+    held = [len(np.unique(cells(vectors, 0, fine, 1))) for fine in (1, 4, 64)]
+    assert held[0] == 64 and 200 < held[1] <= 256 and held[2] > 1000
+    assert (cells(vectors[:50], 0, 64, 20)[:, 0] == cells(vectors[:50], 0, 64, 1)[:, 0]).all()
+    assert fineness(8_000_000) == 2 * fineness(1_000_000) > fineness(1000)
+
+
 def test_mixing_reaches_the_target_shares(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit(0).alias("copy"),
