@@ -44,6 +44,13 @@ def with_seeds(df: DataFrame, words: str, position: str) -> DataFrame:
     return windows.withColumn("seed", F.explode(F.array(*hashes)))
 
 
+def with_whole_hash(df: DataFrame, words: str, position: str, length: int) -> DataFrame:
+    """Like :func:`with_seeds`, but each run of ``length`` words has one seed that reads all of them."""
+    runs = df.where(F.size(words) >= length).withColumn(
+        position, F.explode(F.sequence(F.lit(1), F.size(words) - (length - 1))))
+    return runs.withColumn("seed", F.xxhash64(F.lit(-length), F.slice(words, F.col(position), length)))
+
+
 def found_words(item: str, beside: str) -> Column:
     """For each word of ``item``, whether it stands in ``beside``, which starts ``DRIFT`` words earlier.
 
@@ -70,7 +77,7 @@ def holds_passage(found: str, percent: int) -> Column:
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
-                       block_seeds: int = BLOCK_SEEDS) -> DataFrame:
+                       block_seeds: int = BLOCK_SEEDS, least_words: int = 4) -> DataFrame:
     """Benchmark items that documents contain: ``doc_id, item_id, position, matched, n_words``.
 
     An item counts as contained where at least ``percent`` of its words, or of any 13
@@ -78,15 +85,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     each other, give or take two places where words were added or left out.  There is one
     row per document and item, for the best place (``position``: word number from 1) with
     the number of item words found there (``matched``).  Case and punctuation are ignored.
-    Items with fewer than nine words prove nothing and are left out, as are null texts and
-    rows without an id.  Other columns are not read.
+    Items with fewer than nine words must stand there word for word.  Those with fewer than
+    ``least_words`` occur in any text by chance and are left out, as are null texts and rows
+    without an id.  Other columns are not read.
     """
     items = written(benchmark.where("item_id IS NOT NULL").select(
         "item_id", words_of(F.col("text")).alias("item_words")).distinct(), "benchmark-words")
-    seeds = written(with_seeds(items, "item_words", "item_position").select(
-        "seed", "item_id", "item_position", F.size("item_words").alias("n_words")).distinct(), "benchmark-seeds")
+    length = F.size("item_words")
+    short = [r[0] for r in items.where((length >= least_words) & (length < SPAN)).select(length).distinct().collect()]
+    hashed = [with_seeds(items, "item_words", "item_position"),
+              *[with_whole_hash(items.where(length == n), "item_words", "item_position", n) for n in short]]
+    seeds = written(reduce(DataFrame.unionByName, hashed).select(
+        "seed", "item_id", "item_position", length.alias("n_words")).distinct(), "benchmark-seeds")
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", words_of(F.col("text")).alias("words"))
-    windows = with_seeds(texts, "words", "at")
+    windows = reduce(DataFrame.unionByName, [with_seeds(texts, "words", "at"),
+                                             *[with_whole_hash(texts, "words", "at", n) for n in short]])
     blocks = -(-seeds.count() // block_seeds) or 1
     start = F.col("at") - F.col("item_position") + 1
     # Only the words beside the item leave this step: a row per window must not carry its whole text.

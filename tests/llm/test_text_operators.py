@@ -159,6 +159,15 @@ def test_benchmark_overlaps_find_passages_and_shifted_words(spark):
     assert found == {(0, 1, 14), (1, 1, 59), (2, 2, 15), (3, 2, 14), (5, 1, 13)}
 
 
+def test_short_benchmark_items_are_matched_word_for_word(spark):
+    texts = ["so: Red green, blue yellow pink", "red green blue yellow", "red green blue other pink", "x one two three four", "just yes", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    items = [(1, "red green blue yellow pink"), (2, "One two three four."), (3, "yes"), (4, "")]
+    found = benchmark_overlaps(docs, spark.createDataFrame(items, "item_id LONG, text STRING")).collect()
+    assert {tuple(r) for r in found} == {(0, 1, 2, 5, 5), (3, 2, 2, 4, 4)}
+    assert benchmark_overlaps(docs, spark.createDataFrame([], "item_id LONG, text STRING")).count() == 0
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, line_digests, drop_shared_lines, remove_repeats])
 def test_empty_tables(docs, operator):
     assert operator(docs.where(F.lit(False))).count() == 0
