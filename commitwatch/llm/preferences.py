@@ -6,6 +6,10 @@ rendered once.  What follows in each becomes a completion, cut into segments tha
 say whether the training loss counts there: it does for what the assistant writes,
 and not for other turns or for turn headers.
 
+Marks begin with ``<|``.  Where a turn itself holds these characters, a backslash is put
+between them, so no text can pass for the start or end of a turn.  Taking one backslash
+out of each ``<\\...|`` gives the text back.
+
 Everything is built from Spark's own functions, row by row, without a shuffle.
 """
 
@@ -18,14 +22,19 @@ TURNS = "ARRAY<STRUCT<role: STRING, text: STRING>>"
 SEGMENTS = "ARRAY<STRUCT<text: STRING, loss: BOOLEAN>>"
 
 
+def escaped(text: Column) -> Column:
+    """``text`` without anything that looks like a mark: ``<|`` becomes ``<\\|``, and ``<\\|`` gets one more backslash."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def header(turn: Column) -> Column:
     """Opening mark of a turn."""
-    return F.concat(F.lit("<|"), F.coalesce(turn["role"], F.lit("unknown")), F.lit("|>\n"))
+    return F.concat(F.lit("<|"), escaped(F.coalesce(turn["role"], F.lit("unknown"))), F.lit("|>\n"))
 
 
 def body(turn: Column) -> Column:
     """Text of a turn and its end mark."""
-    return F.concat(F.coalesce(turn["text"], F.lit("")), F.lit("<|end|>\n"))
+    return F.concat(escaped(F.coalesce(turn["text"], F.lit(""))), F.lit("<|end|>\n"))
 
 
 def common_turns(chosen: Column, rejected: Column) -> Column:
@@ -48,7 +57,7 @@ def format_preferences(pairs: DataFrame) -> DataFrame:
 
     Returns ``pair_id, n_prompt_turns, prompt, chosen, rejected``, the last two as arrays
     of segments with ``text`` and ``loss``.  Joining the prompt and a completion's
-    segments gives that whole conversation back.  A null conversation has no turns.  If
+    segments gives that whole conversation back, marks in its texts escaped.  A null conversation has no turns.  If
     one conversation is the beginning of the other, or both are equal, its completion
     is empty.  Other columns are left out.
     """
