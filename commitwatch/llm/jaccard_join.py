@@ -173,12 +173,12 @@ def _verify(percent: int):
     return run
 
 
-def verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs of nodes ``a, b`` that really link."""
+def verified(pairs: DataFrame, holders: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs of nodes ``a, b`` that really link; ``holders`` names one document (``first_doc``) of each ``node``."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    holders = written(sketches.join(nodes, "node", "left_semi").groupBy("node")
-                      .agg(F.min("doc_id").alias("doc_id")), "set-holders")
-    texts = docs.select("doc_id", "text").join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
+    needed = written(holders.join(nodes, "node", "left_semi").select(F.col("first_doc").alias("doc_id")).distinct(),
+                     "set-holders")
+    texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
     sets = written(texts.mapInArrow(_node_sets(words), "node LONG, shingles BINARY"), "shingle-sets")
     left = sets.toDF("a", "left")
     right = sets.toDF("b", "right")
@@ -324,7 +324,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), grouped, percent), "leader-pairs")
     repeated = written(named.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("last"))
                        .where("a <> last").select("doc_id", "a"), "repeated-ids")
-    links = verified(pairs, named, docs, words, percent).union(
+    links = verified(pairs, nodes, docs, words, percent).union(
         named.join(repeated, "doc_id").select("a", F.col("node").alias("b")))
     components = connected_components(links)
     for nearest in (True, True, False):
@@ -332,7 +332,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                        "remaining-pairs")
         if more.isEmpty():
             break
-        found = verified(more, named, docs, words, percent)
+        found = verified(more, nodes, docs, words, percent)
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links)
