@@ -26,11 +26,12 @@ def _event(name: str, at: str, detail: Column, ident: Column) -> list[Column]:
 
 
 def payment_events(src: Sources) -> DataFrame:
-    """Every payment with each of its events once: ``term_code, student_id, member_uuid, event, at, detail, id``.
+    """Every payment with its events: ``term_code, student_id, member_uuid, event, at, detail, id``.
 
     A payment is what the three systems hold for one term, student ID and member UUID, in
     any state.  Overrides belong to the payments of their term and student ID, flags to
-    those of their term and member UUID; NULL matches nothing there.
+    those of their term and member UUID; NULL matches nothing there.  Repeated source rows
+    repeat their events; :func:`with_last_commit` keeps one of each.
     """
     student = F.col("partner_student_id").alias("student_id")
     lines = src["student_term_lines"].select("id", "term_code", student, "member_uuid")
@@ -39,48 +40,52 @@ def payment_events(src: Sources) -> DataFrame:
     legacy = src["legacy_lines"].select("term_code", student, "member_uuid", "benefit_locked_on")
     payments = reduce(DataFrame.union, [part.select(*PAYMENT) for part in (lines, elements, legacy)]).distinct()
 
-    states = src["line_states"].select(F.col("student_term_line_item_id").alias("id"), "name", "set_on").distinct()
+    states = src["line_states"].select(F.col("student_term_line_item_id").alias("id"), "name", "set_on")
     invoices = src["invoices"].select(F.col("id").alias("invoice_id"), "state", "updated_at").distinct()
     overrides = src["eligibility_overrides"].select(
         "term_code", F.col("student_external_id").alias("student_id"),
-        *_event("override", "updated_at", F.col("tuition_eligible"), F.col("id"))).distinct()
+        *_event("override", "updated_at", F.col("tuition_eligible"), F.col("id")))
     flags = src["funding_flags"].select("id", "term_code", "member_uuid", "description", "created_at", "deleted_at")
     logged = [_event("flag", "created_at", F.col("description"), F.col("id")),
               _event("flag_deleted", "deleted_at", F.col("description"), F.col("id"))]
     flag_events = (flags.select("term_code", "member_uuid", *logged[0])
-                   .union(flags.where("deleted_at IS NOT NULL").select("term_code", "member_uuid", *logged[1])).distinct())
+                   .union(flags.where("deleted_at IS NOT NULL").select("term_code", "member_uuid", *logged[1])))
     parts = [
         lines.join(states, "id").select(*PAYMENT, *_event("state", "set_on", F.col("name"), F.col("id"))),
-        elements.select("invoice_id", *PAYMENT).distinct().join(invoices, "invoice_id")
+        elements.select("invoice_id", *PAYMENT).join(invoices, "invoice_id")
         .select(*PAYMENT, *_event("invoice", "updated_at", F.col("state"), F.col("invoice_id"))),
         legacy.select(*PAYMENT, *_event("legacy", "benefit_locked_on", F.lit(None), F.lit(None))),
         payments.join(overrides, ["term_code", "student_id"]).select(*PAYMENT, *EVENT),
         payments.join(flag_events, ["term_code", "member_uuid"]).select(*PAYMENT, *EVENT),
     ]
-    return reduce(DataFrame.union, parts).distinct()
+    return reduce(DataFrame.union, parts)
 
 
 def with_last_commit(events: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add ``last_commit``, the payment's latest commit strictly before each event.
+    """Each event once, with ``last_commit``, the payment's latest commit strictly before it.
 
     Commits are looked up within the event's day and among the newest commits of earlier
     days.  So a payment with very many events is spread over tasks by day, and only one row
-    per day is put in order as a whole.
+    per day is put in order as a whole.  Whole events are shuffled once, by payment and day;
+    removing repeats, the search within the day and the join with earlier days all use that.
     """
     event, detail = F.col("event"), F.col("detail")
     commit = F.when((event == "legacy") | ((event == "state") & (detail == config.line_committed_state))
                     | ((event == "invoice") & (detail == config.invoice_committed_state)), F.col("at"))
-    placed = events.withColumns({"payment": F.struct(*PAYMENT), "commit": commit,
-                                 "day": F.floor(F.unix_seconds("at") / SECONDS_A_DAY)})
+    # events without a time have no commit before them and are none; any day will do, so they are spread
+    day = F.coalesce(F.floor(F.unix_seconds("at") / SECONDS_A_DAY), F.hash("event", "detail", "id").cast("long"))
+    placed = (events.select(F.struct(*PAYMENT).alias("payment"), day.alias("day"), *EVENT)
+              .repartition("payment", "day").distinct())
+    whole_day = Window.partitionBy("payment", "day")
+    in_order = whole_day.orderBy(F.unix_micros("at"))
+    dated = placed.withColumn("commit", commit).withColumns({
+        "within": F.max("commit").over(in_order.rangeBetween(Window.unboundedPreceding, -1)),
+        "newest": F.max("commit").over(whole_day), "number": F.row_number().over(in_order)})
     earlier = Window.partitionBy("payment").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (placed.where("day IS NOT NULL").groupBy("payment", "day").agg(F.max("commit").alias("newest"))
-            .select("payment", "day", F.max("newest").over(earlier).alias("before")))
-    same_day = (Window.partitionBy("payment", "day").orderBy(F.unix_micros("at"))
-                .rangeBetween(Window.unboundedPreceding, -1))
-    dated = (placed.where("day IS NOT NULL").withColumn("within", F.max("commit").over(same_day))
-             .join(days, ["payment", "day"]).select(*PAYMENT, *EVENT, F.coalesce("within", "before").alias("last_commit")))
-    undated = events.where("at IS NULL").select(*PAYMENT, *EVENT, F.lit(None).cast("timestamp").alias("last_commit"))
-    return dated.union(undated)
+    days = (dated.where("number = 1").select("payment", "day", F.max("newest").over(earlier).alias("before"))
+            .where("before IS NOT NULL"))
+    last = F.when(F.col("at").isNotNull(), F.coalesce("within", "before")).alias("last_commit")
+    return dated.join(days, ["payment", "day"], "left").select("payment.*", *EVENT, last)
 
 
 def payment_history(spark: SparkSession, root: str) -> DataFrame:

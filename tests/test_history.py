@@ -29,3 +29,19 @@ def test_each_event_shows_the_commit_before_it(spark):
         ("u-1", "flag_deleted", day(30), "more", 3): day(5) + 2 * hour,
         ("u-2", "legacy", None, None, None): None,
     }
+
+
+def test_whole_events_are_shuffled_once_and_repeats_removed(spark):
+    src = make_sources(
+        spark,
+        student_term_lines=[(1, "T1", "A", "u-1", 1, 1, None, "Committed", day(1))],
+        line_states=[(1, "Committed", day(5)), (1, "Committed", day(5))],
+        legacy_lines=[("T1", "A", "u-1", None, 100, 70), ("T1", "A", "u-1", None, 100, 70)],
+        eligibility_overrides=[(7, "T1", "A", 1, 1, "other", True, "n", day(2), day(9))] * 2)
+    events = payment_events(src).localCheckpoint()
+    history = with_last_commit(events)
+    assert sorted((r.event, r.last_commit) for r in history.collect() if r.at) == [("override", day(5)), ("state", None)]
+    assert history.where("event = 'legacy'").count() == 1
+    plan = history._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert ["ReusedExchange" in line for line in shuffles].count(False) == 1
