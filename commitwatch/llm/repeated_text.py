@@ -58,8 +58,9 @@ def anchored_runs(raw: np.ndarray, offsets: np.ndarray, length: int,
         step *= 2
     if reach > step:
         least = np.minimum(least[:step - reach], least[reach - step:])
-    text = np.searchsorted(offsets, np.arange(len(least)), side="right") - 1
-    inside = np.arange(len(least)) + length <= offsets[text + 1]
+    sizes = np.diff(offsets)
+    text = np.repeat(np.arange(len(sizes)), sizes)[:len(least)]
+    inside = np.arange(len(least)) + length <= np.repeat(offsets[1:], sizes)[:len(least)]
     new = np.ones(len(least), bool)
     new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
     first = np.flatnonzero(new)
@@ -97,12 +98,13 @@ def _pieces(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[tuple[int, bytes], list[tuple[int, int, int, int]]] = {}
+            repeated, bounds = batch["anchors"].values.to_numpy(), batch["anchors"].offsets.to_pylist()
             for row, raw, offsets in text_slices(batch["text"]):
                 first, count, anchor, text, _ = anchored_runs(raw, offsets, length)
                 starts = np.searchsorted(text, np.arange(len(offsets)))
                 for i in range(len(offsets) - 1):
                     a, b = starts[i], starts[i + 1]
-                    wanted = np.array(batch["anchors"][row + i].as_py() or [], np.int64)
+                    wanted = repeated[bounds[row + i]:bounds[row + i + 1]]
                     doc = batch["doc_id"][row + i].as_py()
                     text_hash = xxhash.xxh3_64_intdigest(raw[offsets[i]:offsets[i + 1]]) >> 1
                     for j in a + np.flatnonzero(np.isin(anchor[a:b], wanted)):
@@ -149,8 +151,8 @@ def _distinct_repeats(rows: list[tuple[int, int, int, bytes]], length: int) -> l
     joined[-1] = 0
     order = suffix_array(joined)
     linked = common_prefixes(joined, order, length)[order] >= length
-    owner = np.searchsorted(starts, order, side="right") - 1
-    whole = order + length <= starts[owner] + sizes[owner]
+    ends = np.repeat(starts + sizes, sizes + 1)
+    whole = np.r_[np.arange(len(ends)) + length <= ends, False][order]
     groups = np.cumsum(~linked) - 1
     order, groups = order[whole], groups[whole]
     if not len(order):
@@ -161,8 +163,7 @@ def _distinct_repeats(rows: list[tuple[int, int, int, bytes]], length: int) -> l
     for i in range(1, len(rows)):
         if rows[i][:2] == rows[i - 1][:2]:
             twin[i] = twin[i - 1]
-    piece = np.searchsorted(starts, order, side="right") - 1
-    place = order - starts[piece] + starts[twin[piece]]
+    place = order + np.repeat(starts[twin] - starts, sizes + 1)[order]
     cuts = np.r_[0, np.flatnonzero(groups[1:] != groups[:-1]) + 1]
     earliest = np.minimum.reduceat(place, cuts)[np.repeat(np.arange(len(cuts)), np.diff(np.r_[cuts, len(order)]))]
     again = np.sort(order[place > earliest])

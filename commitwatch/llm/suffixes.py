@@ -5,14 +5,29 @@ from __future__ import annotations
 import numpy as np
 
 
-def _ranks(names: np.ndarray, step: int = 1) -> np.ndarray:
-    """Rank of each suffix of ``names``: each call sorts by twice as many names as the one before."""
-    if names.max() + 1 == len(names):
-        return names
-    following = np.zeros(len(names), np.int64)
-    following[:-step or None] = names[step:] + 1 if step < len(names) else 0
-    keys = names * (len(names) + 1) + following
-    return _ranks(np.unique(keys, return_inverse=True)[1].astype(np.int64), 2 * step)
+def _ranks(names: np.ndarray) -> np.ndarray:
+    """Rank of each suffix of ``names``, numbers from 0 without gaps.
+
+    Each round sorts by twice as many names as the one before, and only what is still tied.
+    A tied suffix has the rank of the first in its group.
+    """
+    n, step = len(names), 1
+    count = np.bincount(names)
+    rank = (np.cumsum(count) - count)[names]
+    tied = np.flatnonzero(count[names] > 1)
+    while len(tied):
+        after = tied + step
+        following = np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
+        keys = rank[tied] * (n + 1) + following
+        order = np.argsort(keys)
+        tied, keys = tied[order], keys[order]
+        group, at = rank[tied], np.arange(len(tied))
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        first = np.maximum.accumulate(np.where(np.r_[True, group[1:] != group[:-1]], at, 0))
+        rank[tied] = group + np.maximum.accumulate(np.where(new, at, 0)) - first
+        tied = tied[~(new & np.r_[new[1:], True])]
+        step *= 2
+    return rank
 
 
 def _deal(at: np.ndarray, text: np.ndarray, buckets: list[list[np.ndarray]]) -> None:
@@ -22,8 +37,9 @@ def _deal(at: np.ndarray, text: np.ndarray, buckets: list[list[np.ndarray]]) ->
         order = np.argsort(chars, kind="stable")
         at, chars = at[order], chars[order]
         cuts = np.flatnonzero(chars[1:] != chars[:-1]) + 1
-        for part, char in zip(np.split(at, cuts), chars[np.r_[0, cuts]].tolist()):
-            buckets[char].append(part)
+        begins = [0, *cuts.tolist()]
+        for begin, end, char in zip(begins, [*begins[1:], len(at)], chars[begins].tolist()):
+            buckets[char].append(at[begin:end])
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -63,9 +79,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     """
     if len(text) == 1:
         return np.zeros(1, np.int64)
+    text = text.astype(np.min_scalar_type(int(text.max())))  # numpy sorts short integers by radix
     ends = np.flatnonzero(text[1:] != text[:-1])
-    run = np.searchsorted(ends, np.arange(len(text) - 1))
-    smaller = np.r_[text[ends[run]] < text[ends[run] + 1], True]
+    smaller = np.r_[np.repeat(text[ends] < text[ends + 1], np.diff(np.r_[-1, ends])), True]
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     rough = _induce(text, smaller, leftmost)
     is_left = np.zeros(len(text), bool)
@@ -92,6 +108,18 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, smaller, sorted_left)
 
 
+def _packed(text: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """At each position the next characters as one integer; also how many, and the bits of each."""
+    bits = max(1, int(text.max()).bit_length())
+    many = 64 // bits
+    out = np.zeros(len(text), np.uint64)
+    chars = text.astype(np.uint64)
+    for k in range(many):
+        out <<= np.uint64(bits)
+        out[:max(0, len(text) - k)] |= chars[k:]
+    return out, many, bits
+
+
 def common_prefixes(text: np.ndarray, suffixes: np.ndarray, most: int) -> np.ndarray:
     """Length, up to ``most``, that each suffix shares with the one before it in order; by text position.
 
@@ -105,16 +133,21 @@ def common_prefixes(text: np.ndarray, suffixes: np.ndarray, most: int) -> np.nda
     new[1:] = (text[:-1] != text[before[1:] - 1]) | (before[1:] == 0)
     at = np.flatnonzero(new)
     size = np.zeros(len(at), np.int64)
-    going = np.arange(len(at))
+    packed, many, bits = _packed(text)
+    going = np.flatnonzero(at != before[at])
     # beyond ``most`` a length is still needed for the positions that follow it
     gap = np.diff(np.r_[at, n]) + most
     offset = 0
     while len(going):
-        left, right = at[going] + offset, before[at[going]] + offset
-        inside = (left < n) & (right < n) & (offset < gap[going])
-        going, left, right = going[inside], left[inside], right[inside]
-        going = going[text[left] == text[right]]
-        size[going] += 1
-        offset += 1
+        # the only 0 ends the text, so two suffixes differ before either runs out
+        differ = packed[at[going] + offset] ^ packed[before[at[going]] + offset]
+        last = differ != 0
+        differ = differ[last]
+        size[going] = offset + many
+        size[going[last]] = offset + sum((differ >> np.uint64(bits * (many - k)) == 0).astype(np.int64)
+                                         for k in range(1, many))
+        offset += many
+        going = going[~last]
+        going = going[offset < gap[going]]
     owner = np.cumsum(new) - 1
     return np.clip(size[owner] - (np.arange(n) - at[owner]), 0, most)

@@ -13,7 +13,7 @@ from commitwatch.llm.decontamination import benchmark_overlaps
 from commitwatch.llm.jaccard_join import near_duplicates
 from commitwatch.llm.line_dedup import drop_shared_lines, line_digests
 from commitwatch.llm.repeated_text import remove_repeats, repeated_spans
-from commitwatch.llm.suffixes import common_prefixes, suffix_array
+from commitwatch.llm.suffixes import _ranks, common_prefixes, suffix_array
 
 SCHEMA = "doc_id LONG, text STRING, Lines STRING, score DOUBLE, bitmap STRING"
 
@@ -51,6 +51,26 @@ def test_suffix_arrays_match_sorting():
             assert shared[b] == min(same, 5)
 
 
+def test_only_tied_suffixes_are_sorted_again(monkeypatch):
+    names = np.r_[np.arange(1, 1000), 500, 501, 0]
+    sizes, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda a, *args, **kwargs: sizes.append(len(a)) or argsort(a, *args, **kwargs))
+    order = sorted(range(len(names)), key=lambda i: names[i:].tolist())
+    assert argsort(_ranks(names)).tolist() == order
+    assert sizes and max(sizes) == 4
+
+
+def test_long_common_prefixes_of_wide_characters():
+    rng = np.random.default_rng(1)
+    passage = rng.integers(1, 258, 60)
+    text = np.r_[passage, 3, passage[5:], 257, passage[:44], 0]
+    order = suffix_array(text)
+    shared = common_prefixes(text, order, 50)
+    for a, b in zip(order[:-1], order[1:]):
+        assert text[a:].tolist() < text[b:].tolist()
+        assert shared[b] == min(50, next(i for i, (x, y) in enumerate(zip(text[a:], text[b:])) if x != y))
+
+
 def test_repeated_text_matches_a_scan_of_all_windows(docs):
     seen, expected = set(), {}
     for doc, text in sorted((r.doc_id, r.text or "") for r in docs.collect()):
